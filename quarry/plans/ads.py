@@ -280,13 +280,14 @@ def campaign_ctr_rank(ads: DataFrame, min_views: int = 1000, k: int = 20) -> Dat
 # ---------------------------------------------------------------- revenue
 
 
+def revenue_by_date(ads: DataFrame) -> DataFrame:
+    """Revenue per date (unordered; also valid on a stream)."""
+    return ads.groupBy("date").agg(F.sum(ad_revenue()).alias("profit"))
+
+
 def daily_revenue(ads: DataFrame) -> DataFrame:
     """Revenue per date from CPM views and CPC clicks, highest first."""
-    return (
-        ads.groupBy("date")
-        .agg(F.sum(ad_revenue()).alias("profit"))
-        .orderBy(F.desc("profit"), F.asc("date"))
-    )
+    return revenue_by_date(ads).orderBy(F.desc("profit"), F.asc("date"))
 
 
 def revenue_breakdown(ads: DataFrame) -> DataFrame:

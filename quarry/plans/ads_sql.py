@@ -234,3 +234,7 @@ select date, time, event, platform, ad_id, client_union_id, campaign_union_id,
        ad_cost_type, ad_cost, has_video, target_audience_count
 from ad_events
 """
+
+REVENUE_BY_DATE = f"""
+select date, sum({_REVENUE}) as profit from ad_events group by date
+"""
