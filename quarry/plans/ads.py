@@ -29,6 +29,7 @@ from quarry.functions.columns import (
     click_revenue,
     count_where,
     is_event,
+    local_hour,
     safe_ratio,
     view_revenue,
 )
@@ -490,6 +491,37 @@ def anomaly_flags(ads: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- data quality
+
+
+def duplicate_events(ads: DataFrame) -> DataFrame:
+    """Per logging date: all rows, distinct rows, and exact repeats (resent events).
+
+    Rows are grouped on every column, so repeats fold together in the partial
+    aggregate; no key is hot, because a hot ad still has distinct times.
+    """
+    per_row = ads.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        per_row.groupBy("date")
+        .agg(F.sum("copies").alias("events"), F.count(F.lit(1)).alias("distinct_events"))
+        .withColumn("repeated_rows", F.col("events") - F.col("distinct_events"))
+    )
+
+
+def hourly_activity(ads: DataFrame, tz: str = "+00:00") -> DataFrame:
+    """Events, views and clicks per hour of day (in ``tz``), to see when spikes start."""
+    return ads.groupBy(local_hour("time", tz).alias("hour")).agg(
+        F.count(F.lit(1)).alias("count_events"),
+        _views().alias("count_views"),
+        _clicks().alias("count_clicks"),
+    )
+
+
+def platform_ctr_daily(ads: DataFrame) -> DataFrame:
+    """Views, clicks and CTR per date and platform (NULL platform its own group)."""
+    return platform_daily(ads).withColumn("ctr", safe_ratio("count_clicks", "count_views"))
+
+
 # ---------------------------------------------------------------- layout
 
 
@@ -629,6 +661,18 @@ def ad_client_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_revenue(_events(spark, data_dir))
 
 
+def ad_duplicate_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicate_events(_events(spark, data_dir))
+
+
+def ad_hourly_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_activity(_events(spark, data_dir))
+
+
+def ad_platform_ctr_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return platform_ctr_daily(_events(spark, data_dir))
+
+
 def ad_events_repartition_query(
     spark: SparkSession, data_dir: str, n: int = 4, shuffle: bool = True
 ) -> DataFrame:

@@ -238,3 +238,27 @@ from ad_events
 REVENUE_BY_DATE = f"""
 select date, sum({_REVENUE}) as profit from ad_events group by date
 """
+
+DUPLICATE_EVENTS = """
+select date, sum(copies) as events, count(*) as distinct_events, sum(copies) - count(*) as repeated_rows
+from (select date, time, event, platform, ad_id, client_union_id, campaign_union_id,
+             ad_cost_type, ad_cost, has_video, target_audience_count, count(*) as copies
+      from ad_events group by all)
+group by date
+"""
+
+HOURLY_ACTIVITY = """
+select hour(time at time zone 'UTC') as hour,
+       count(*) as count_events,
+       count(*) filter (where event = 'view') as count_views,
+       count(*) filter (where event = 'click') as count_clicks
+from ad_events group by 1
+"""
+
+PLATFORM_CTR_DAILY = """
+select date, platform,
+       count(*) filter (where event = 'view') as count_views,
+       count(*) filter (where event = 'click') as count_clicks,
+       count(*) filter (where event = 'click') / nullif(count(*) filter (where event = 'view'), 0) as ctr
+from ad_events group by date, platform
+"""

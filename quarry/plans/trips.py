@@ -119,6 +119,18 @@ def earnings_summary(trips: DataFrame) -> DataFrame:
     )
 
 
+def quality_flags(trips: DataFrame, absurd_miles: float = 1000.0) -> DataFrame:
+    """Per taxi (NULL taxi as one group), trips with zero duration, a missing end
+    time or an absurd mileage; only taxis with at least one such trip."""
+    flags = trips.groupBy("taxi_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("trip_seconds") == 0).alias("zero_seconds"),
+        F.count_if(F.col("trip_end_timestamp").isNull()).alias("missing_end"),
+        F.count_if(F.col("trip_miles") > F.lit(absurd_miles)).alias("absurd_miles"),
+    )
+    return flags.where((F.col("zero_seconds") + F.col("missing_end") + F.col("absurd_miles")) > 0)
+
+
 def top_make(cars: DataFrame, k: int = 1) -> DataFrame:
     counts = cars.groupBy(first_word("car_model").alias("make")).agg(
         F.count(F.lit(1)).alias("count")
@@ -229,6 +241,10 @@ def taxi_earnings_summary_query(spark: SparkSession, data_dir: str) -> DataFrame
     return earnings_summary(_trips(spark, data_dir))
 
 
+def trip_quality_flags_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_flags(_trips(spark, data_dir))
+
+
 def car_top_make_query(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     return top_make(_cars(spark, data_dir), k)
 

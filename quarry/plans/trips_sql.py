@@ -110,3 +110,13 @@ select make, trips, trips / sum(trips) over () as share from (
     from taxi_trips t join taxi_cars c on t.taxi_id = c.taxi_id
     group by 1)
 """
+
+QUALITY_FLAGS = """
+select * from (
+    select taxi_id, count(*) as trips,
+           count(*) filter (where trip_seconds = 0) as zero_seconds,
+           count(*) filter (where trip_end_timestamp is null) as missing_end,
+           count(*) filter (where trip_miles > 1000) as absurd_miles
+    from taxi_trips group by taxi_id)
+where zero_seconds + missing_end + absurd_miles > 0
+"""

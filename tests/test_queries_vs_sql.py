@@ -52,6 +52,9 @@ CASES = [
     (ads.ad_campaign_daily_summary_query, ads_sql.CAMPAIGN_DAILY_SUMMARY, False),
     (ads.ad_client_revenue_query, ads_sql.CLIENT_REVENUE, False),
     (ads.ad_events_repartition_query, ads_sql.EVENTS, False),
+    (ads.ad_duplicate_events_query, ads_sql.DUPLICATE_EVENTS, False),
+    (ads.ad_hourly_activity_query, ads_sql.HOURLY_ACTIVITY, False),
+    (ads.ad_platform_ctr_daily_query, ads_sql.PLATFORM_CTR_DAILY, False),
     (ad_features.ad_features_split_query, ad_features_sql.AD_FEATURES_SPLIT, False),
     (ad_feature_job.ad_feature_job_query, ad_features_sql.AD_FEATURES_SPLIT, False),
     (exports.ad_events_by_date_parquet_query, ads_sql.EVENTS, False),
@@ -70,6 +73,7 @@ CASES = [
     (trips.trip_busiest_date_query, trips_sql.BUSIEST_DATE, True),
     (trips.trip_hourly_profile_query, trips_sql.HOURLY_PROFILE, False),
     (trips.taxi_earnings_summary_query, trips_sql.EARNINGS_SUMMARY, False),
+    (trips.trip_quality_flags_query, trips_sql.QUALITY_FLAGS, False),
     (trips.car_top_make_query, trips_sql.TOP_MAKE, True),
     (trips.trip_top_car_model_query, trips_sql.TOP_CAR_MODEL, True),
     (trips.trip_make_share_query, trips_sql.MAKE_SHARE, False),
