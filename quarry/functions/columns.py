@@ -106,3 +106,8 @@ def split_token(text: ColumnOrName, sep: str, index: int) -> Column:
 
 def array_sorted_distinct(arr: ColumnOrName) -> Column:
     return F.array_sort(F.array_distinct(col(arr)))
+
+
+def array_element(arr: ColumnOrName, index: int) -> Column:
+    """Element ``index`` of an array, counted from 1; NULL when out of range."""
+    return F.try_element_at(col(arr), F.lit(index))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import ColumnOrName, col
@@ -65,3 +65,20 @@ def with_share(df: DataFrame, count_col: str, name: str = "share") -> DataFrame:
     """Add ``count_col`` divided by its total over all rows (a scalar subquery)."""
     total = scalar(df, F.sum(count_col))
     return df.withColumn(name, F.try_divide(F.col(count_col).cast("double"), total))
+
+
+def sql_over_views(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over the given tables, each registered as a temporary view by name.
+
+    The text is planned by Catalyst like any DataFrame, so derived tables,
+    subqueries and aliases reused in ``HAVING`` all work and filters still
+    reach the scans.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)
+
+
+def filter_map_sum(df: DataFrame, keep: Column, value: Column, name: str = "total") -> DataFrame:
+    """Keep rows meeting ``keep``, transform each with ``value``, and sum the results."""
+    return df.where(keep).agg(F.sum(value).alias(name))
