@@ -6,10 +6,11 @@ audience), ``day_count`` (distinct dates), ``ctr`` (clicks / views, NULL
 without views), and the ``split`` ('train' or 'test') from a seeded MD5
 bucket of the ad id.
 
-Plan: a single scan, folded first to one row per (ad, date) and then to one
-row per ad.  The attributes of the earliest event come from a struct minimum
-carried through both folds, so no join is needed to attach them and the hot
-ad is reduced to one row per map task before the first shuffle.
+Plan: a single scan, folded first by (ad, date, attributes) with primitive
+hash aggregates (earliest time, views, clicks), then to one row per ad.  The
+attributes of the earliest event come from a struct minimum over the folded
+rows, so no join is needed to attach them and the hot ad is reduced to a few
+rows per map task before the first shuffle.
 """
 
 from __future__ import annotations
@@ -33,25 +34,20 @@ FEATURE_COLUMNS = [
 
 def ad_features(ads: DataFrame) -> DataFrame:
     """One feature row per ad (without the split)."""
-    earliest = F.min(
-        F.struct(
-            F.col("time"),
-            F.col("target_audience_count"),
-            F.col("ad_cost_type"),
-            F.col("ad_cost"),
-            F.col("has_video"),
-        )
-    )
-    per_day = ads.groupBy("ad_id", "date").agg(
+    attributes = ["target_audience_count", "ad_cost_type", "ad_cost", "has_video"]
+    # Attributes rarely change within an ad, so grouping by them folds the log
+    # to a few rows per (ad, date) with primitive, code-generated aggregates.
+    folded = ads.groupBy("ad_id", "date", *attributes).agg(
+        F.min("time").alias("time"),
         count_where(is_event("view")).alias("views"),
         count_where(is_event("click")).alias("clicks"),
-        earliest.alias("first"),
     )
-    per_ad = per_day.groupBy("ad_id").agg(
-        F.count(F.lit(1)).alias("day_count"),
+    earliest = F.min(F.struct("time", *attributes))
+    per_ad = folded.groupBy("ad_id").agg(
+        F.count_distinct("date").alias("day_count"),
         F.sum("views").alias("views"),
         F.sum("clicks").alias("clicks"),
-        F.min("first").alias("first"),
+        earliest.alias("first"),
     )
     return per_ad.select(
         "ad_id",

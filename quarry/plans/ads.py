@@ -370,35 +370,50 @@ def platform_share_daily(ads: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- anomalies
 
 
-def _first_event() -> F.Column:
-    """Earliest event of a group; at equal times a click counts before a view."""
-    rank = F.when(is_event("click"), 0).when(is_event("view"), 1).otherwise(2)
-    return F.min(F.struct(F.col("time"), rank.alias("rank"), F.col("event")))
+def _event_rank() -> F.Column:
+    """Order of event kinds at equal times: a click counts before a view, then others."""
+    return F.when(is_event("click"), 0).when(is_event("view"), 1).otherwise(2)
+
+
+def _per_pair_event(ads: DataFrame) -> DataFrame:
+    """One row per (ad, platform, event kind): earliest time and number of rows.
+
+    Only primitive aggregates, so Spark keeps this in a code-generated hash
+    aggregate with partial aggregation; it reduces the log to at most a few
+    rows per (ad, platform) before any struct comparison happens.
+    """
+    return ads.groupBy("ad_id", "platform", "event").agg(
+        F.min("time").alias("time"), F.count(F.lit(1)).alias("events")
+    )
 
 
 def platform_first_events(ads: DataFrame) -> DataFrame:
-    """One row per (ad, platform): first event, first click, first view and views."""
-    return ads.groupBy("ad_id", "platform").agg(
-        _first_event().alias("first"),
+    """One row per (ad, platform): first event, first click, first view, views and rows.
+
+    The first event is the earliest, with a click before a view at equal times.
+    """
+    folded = _per_pair_event(ads)
+    return folded.groupBy("ad_id", "platform").agg(
+        F.min(F.struct(F.col("time"), _event_rank().alias("rank"), F.col("event"))).alias("first"),
         F.min(F.when(is_event("click"), F.col("time"))).alias("first_click"),
         F.min(F.when(is_event("view"), F.col("time"))).alias("first_view"),
-        _views().alias("views"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(is_event("view"), F.col("events")).otherwise(0)).alias("views"),
+        F.sum("events").alias("events"),
     )
 
 
 def never_viewed(ads: DataFrame) -> DataFrame:
     """Ads with no view: sorted distinct non-NULL platforms and their number of rows.
 
-    Platforms are collected from the per-(ad, platform) rows, so each list
-    holds at most one entry per platform however many events an ad has.
+    Platforms are collected from the per-(ad, platform, event) rows, so each
+    set holds at most one entry per platform however many events an ad has.
     """
     return (
-        platform_first_events(ads)
+        _per_pair_event(ads)
         .groupBy("ad_id")
         .agg(
-            F.sum("views").alias("views"),
-            F.array_sort(F.collect_list("platform")).alias("platforms_list"),
+            F.sum(F.when(is_event("view"), F.col("events")).otherwise(0)).alias("views"),
+            F.array_sort(F.collect_set("platform")).alias("platforms_list"),
             F.sum("events").alias("number_misclicks"),
         )
         .where(F.col("views") == 0)
@@ -444,8 +459,7 @@ def click_before_view(ads: DataFrame) -> DataFrame:
 def first_event_click(ads: DataFrame) -> DataFrame:
     """(ad, platform) groups whose earliest event is a click (a tie goes to the click)."""
     return (
-        ads.groupBy("ad_id", "platform")
-        .agg(_first_event().alias("first"))
+        platform_first_events(ads)
         .where(F.col("first.event") == "click")
         .select("ad_id", "platform", F.col("first.event").alias("first_event"))
     )

@@ -57,14 +57,15 @@ def daily_revenue_updates(events: DataFrame) -> DataFrame:
 
 
 def first_event_updates(events: DataFrame) -> DataFrame:
-    """Earliest event per (ad, platform); a click tied with a view counts first."""
-    rank = F.when(is_event("click"), 0).when(is_event("view"), 1).otherwise(2)
-    first = F.min(F.struct(F.col("time"), rank.alias("rank"), F.col("event")))
-    return events.groupBy("ad_id", "platform").agg(first.alias("first")).select(
-        "ad_id",
-        "platform",
-        F.col("first.event").alias("first_event"),
-        F.col("first.time").alias("first_time"),
+    """Earliest time and earliest click time per (ad, platform).
+
+    A pair's first event is a click exactly when its earliest click time equals
+    its earliest time (a click tied with a view counts first).  Both are
+    primitive minimums, so the state per pair is two timestamps.
+    """
+    return events.groupBy("ad_id", "platform").agg(
+        F.min("time").alias("first_time"),
+        F.min(F.when(is_event("click"), F.col("time"))).alias("first_click_time"),
     )
 
 
@@ -119,8 +120,8 @@ def read_first_event_click(spark: SparkSession, result_dir: str) -> DataFrame:
     """Pairs whose current first event is a click."""
     return (
         read_latest(spark, result_dir, ["ad_id", "platform"])
-        .where(F.col("first_event") == "click")
-        .select("ad_id", "platform", "first_event")
+        .where(F.col("first_click_time") == F.col("first_time"))
+        .select("ad_id", "platform", F.lit("click").alias("first_event"))
     )
 
 
