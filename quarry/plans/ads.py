@@ -291,21 +291,20 @@ def daily_revenue(ads: DataFrame) -> DataFrame:
     return revenue_by_date(ads).orderBy(F.desc("profit"), F.asc("date"))
 
 
-def revenue_breakdown(ads: DataFrame) -> DataFrame:
+def revenue_breakdown(ads: DataFrame, keep_partial: bool = False) -> DataFrame:
     """View, click and total revenue per date, for dates with both kinds.
 
     One aggregate with two conditional sums replaces joining two grouped
-    subqueries, so the log is scanned once.
+    subqueries, so the log is scanned once.  ``keep_partial`` keeps dates
+    with only one kind of revenue as well.
     """
-    return (
-        ads.groupBy("date")
-        .agg(
-            F.coalesce(F.sum(view_revenue()), F.lit(0.0)).alias("view_profit"),
-            F.coalesce(F.sum(click_revenue()), F.lit(0.0)).alias("click_profit"),
-        )
-        .where((F.col("view_profit") > 0) & (F.col("click_profit") > 0))
-        .withColumn("total_profit", F.col("view_profit") + F.col("click_profit"))
+    per_date = ads.groupBy("date").agg(
+        F.coalesce(F.sum(view_revenue()), F.lit(0.0)).alias("view_profit"),
+        F.coalesce(F.sum(click_revenue()), F.lit(0.0)).alias("click_profit"),
     )
+    if not keep_partial:
+        per_date = per_date.where((F.col("view_profit") > 0) & (F.col("click_profit") > 0))
+    return per_date.withColumn("total_profit", F.col("view_profit") + F.col("click_profit"))
 
 
 def campaign_daily_summary(ads: DataFrame) -> DataFrame:

@@ -39,9 +39,13 @@ def rarest_payment(trips: DataFrame, k: int = 1) -> DataFrame:
     return top_k(counts, [F.asc("count"), F.asc_nulls_last("payment_type")], k)
 
 
-def busiest_taxi(trips: DataFrame, k: int = 1) -> DataFrame:
-    """Taxis with the most trips; the NULL taxi rows compete as one group."""
-    counts = trips.groupBy("taxi_id").agg(F.count(F.lit(1)).alias("count"))
+def _known(trips: DataFrame, known_only: bool) -> DataFrame:
+    return trips.where(F.col("taxi_id").isNotNull()) if known_only else trips
+
+
+def busiest_taxi(trips: DataFrame, k: int = 1, known_only: bool = False) -> DataFrame:
+    """Taxis with the most trips; the NULL taxi rows compete as one group unless ``known_only``."""
+    counts = _known(trips, known_only).groupBy("taxi_id").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, [F.desc("count"), F.asc_nulls_last("taxi_id")], k)
 
 
@@ -54,8 +58,9 @@ def payment_averages(trips: DataFrame, payment: str = "Cash") -> DataFrame:
     )
 
 
-def high_mileage_taxis(trips: DataFrame, miles: float = 1000) -> DataFrame:
-    per_taxi = trips.groupBy("taxi_id").agg(F.sum("trip_miles").alias("miles"))
+def high_mileage_taxis(trips: DataFrame, miles: float = 1000, known_only: bool = False) -> DataFrame:
+    """Number of taxis whose summed mileage is above ``miles`` (NULL taxi counts unless ``known_only``)."""
+    per_taxi = _known(trips, known_only).groupBy("taxi_id").agg(F.sum("trip_miles").alias("miles"))
     return per_taxi.where(F.col("miles") > F.lit(miles)).agg(F.count(F.lit(1)).alias("count"))
 
 

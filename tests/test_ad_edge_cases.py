@@ -176,3 +176,12 @@ def test_repartition_keeps_rows(spark, data_root):
     merged = ads.spread(spread, 2, shuffle=False)
     assert merged.rdd.getNumPartitions() <= 2
     assert merged.count() == events.count()
+
+
+def test_revenue_breakdown_keep_partial(spark):
+    only_cpm = [ev(1, "view", 0, day=dt.date(2021, 3, 5)), ev(2, "click", 0, cost_type="CPC", cost=3.0)]
+    df = spark.createDataFrame(only_cpm, COLUMNS)
+    assert ads.revenue_breakdown(df).count() == 0
+    kept = {r["date"]: r for r in ads.revenue_breakdown(df, keep_partial=True).collect()}
+    assert kept[dt.date(2021, 3, 5)]["click_profit"] == 0.0
+    assert kept[dt.date(2021, 3, 5)]["total_profit"] == pytest.approx(0.1)

@@ -66,3 +66,13 @@ def test_car_joins_multiply_and_shares_sum_to_one(spark):
     assert sum(share.values()) == pytest.approx(1.0)
     assert share["Sorensa"] == pytest.approx(2 / 6)
     assert trips.top_make(cars).first()["make"] == "Sorensa"
+
+
+def test_known_only_drops_the_null_taxi(spark):
+    t = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [trip(None, t, miles=600.0)] * 3 + [trip(7, t, miles=10.0)]
+    df = spark.createDataFrame(rows, COLUMNS)
+    assert trips.busiest_taxi(df).first()["taxi_id"] is None
+    assert trips.busiest_taxi(df, known_only=True).first()["taxi_id"] == 7
+    assert trips.high_mileage_taxis(df, 1000).first()["count"] == 1
+    assert trips.high_mileage_taxis(df, 1000, known_only=True).first()["count"] == 0
