@@ -15,6 +15,7 @@ feature rows and adds ``prediction``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidator
@@ -92,11 +93,13 @@ def train_ctr_model(
     train_idx = indexer.transform(train_vec).cache()
 
     evaluator = models.rmse_evaluator(LABEL)
-    results = []
-    fitted = {}
-    for name, (factory, grid, categorical) in sorted(_families().items()):
-        if families is not None and name not in families:
-            continue
+    test_rows = labelled(test).select(*FEATURE_COLUMNS, LABEL)
+    chosen_families = [
+        (name, spec) for name, spec in sorted(_families().items()) if families is None or name in families
+    ]
+
+    def tune(item):
+        name, (factory, grid, categorical) = item
         feature_col = "indexed" if categorical else "features"
         est = factory(feature_col)
         cv = CrossValidator(
@@ -110,9 +113,14 @@ def train_ctr_model(
         best = cv.fit(train_idx if categorical else train_vec).bestModel
         stages = [assemble, indexer, best] if categorical else [assemble, best]
         pipeline = PipelineModel(stages)
-        rmse = evaluator.evaluate(pipeline.transform(labelled(test).select(*FEATURE_COLUMNS, LABEL)))
-        fitted[name] = pipeline
-        results.append((name, float(rmse)))
+        return name, pipeline, float(evaluator.evaluate(pipeline.transform(test_rows)))
+
+    # Families are tuned concurrently: each cross-validation submits many small
+    # jobs, and overlapping them keeps the executors busy.
+    with ThreadPoolExecutor(max_workers=max(1, len(chosen_families))) as pool:
+        tuned = list(pool.map(tune, chosen_families))
+    fitted = {name: pipeline for name, pipeline, _ in tuned}
+    results = [(name, rmse) for name, _, rmse in tuned]
     train_vec.unpersist()
     train_idx.unpersist()
 

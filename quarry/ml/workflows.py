@@ -10,6 +10,7 @@ any cluster layout.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -220,10 +221,10 @@ def passenger_classifiers(
         "forest": models.forest_classifier(),
         "boosted": models.gbt_classifier(maxIter=10),
     }
-    rows = []
-    for name, clf in classifiers.items():
-        if names is not None and name not in names:
-            continue
+    chosen = [(n, c) for n, c in classifiers.items() if names is None or n in names]
+
+    def fit_and_score(item):
+        name, clf = item
         pipeline = Pipeline(
             stages=[
                 passenger_prep(age_fill),
@@ -236,7 +237,12 @@ def passenger_classifiers(
         if model_root is not None:
             model.write().overwrite().save(f"{model_root.rstrip('/')}/{name}")
         acc = models.classification_metrics(model.transform(test)).first()["accuracy"]
-        rows.append((name, acc, None if acc is None else 1.0 - acc))
+        return name, acc, None if acc is None else 1.0 - acc
+
+    # The four fits are independent Spark jobs; submitting them from threads
+    # lets the scheduler overlap them instead of running one after another.
+    with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+        rows = list(pool.map(fit_and_score, chosen))
     schema = StructType(
         [StructField("model", StringType()), StructField("accuracy", DoubleType()), StructField("error", DoubleType())]
     )

@@ -104,3 +104,13 @@ def test_stratified_split_keeps_class_shares(spark):
     for c in counts.values():
         assert 600 < c < 800
     assert train.count() + test.count() == 3000
+
+
+def test_bounded_files_per_date(spark, data_root):
+    events = read_table(spark, f"{data_root}/sf0.001", "ad_events").repartition(6)
+    path = fresh_dir(spark, "t-bydate-spread")
+    back = partitioned_roundtrip(events, path, files_per_value=2)
+    assert compare_multiset(events, back).first()["same"]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(path)
+    per_date = files.select(F.regexp_extract("path", "date=([0-9-]+)", 1).alias("d")).groupBy("d").count()
+    assert per_date.agg(F.max("count")).first()[0] <= 2
