@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Fixed UTC offset used by the trip reports (the reference city's zone, UTC+3).
+# Fixed UTC offset of the trip reports: the taxi city keeps local time at UTC+3.
 DEFAULT_TZ = "+03:00"
 
 # Separators between words: space, tab, newline, carriage return, form feed.

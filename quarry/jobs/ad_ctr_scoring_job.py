@@ -2,7 +2,8 @@
 
 Usage::
 
-    spark-submit -m quarry.jobs.ad_ctr_scoring_job <model_path> <input_parquet> <output_folder>
+    python -m quarry.jobs.ad_ctr_scoring_job <model_path> <input_parquet> <output_folder>
+    spark-submit --py-files quarry.zip quarry/jobs/ad_ctr_scoring_job.py <model_path> <input_parquet> <output_folder>
 
 Every input row is scored, including ads with an unknown CTR (the label is
 not used).  The output is CSV without a header: ``ad_id,prediction``.

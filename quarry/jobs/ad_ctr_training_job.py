@@ -2,7 +2,8 @@
 
 Usage::
 
-    spark-submit -m quarry.jobs.ad_ctr_training_job <train_parquet> <test_parquet> <model_path>
+    python -m quarry.jobs.ad_ctr_training_job <train_parquet> <test_parquet> <model_path>
+    spark-submit --py-files quarry.zip quarry/jobs/ad_ctr_training_job.py <train_parquet> <test_parquet> <model_path>
 
 ``train`` and ``test`` are the folders written by the ad feature job.  Ads
 with an unknown CTR are left out of both.  The tuned model of the family with

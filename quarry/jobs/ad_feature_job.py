@@ -2,7 +2,8 @@
 
 Usage::
 
-    spark-submit -m quarry.jobs.ad_feature_job <input_parquet> <target_folder>
+    python -m quarry.jobs.ad_feature_job <input_parquet> <target_folder>
+    spark-submit --py-files quarry.zip quarry/jobs/ad_feature_job.py <input_parquet> <target_folder>
 
 Reads the event log with its own Parquet schema, builds one feature row per
 ad (:mod:`quarry.plans.ad_features`), and writes the training ads to

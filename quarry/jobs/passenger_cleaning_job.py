@@ -2,7 +2,8 @@
 
 Usage::
 
-    spark-submit -m quarry.jobs.passenger_cleaning_job <input_csv> <target_folder>
+    python -m quarry.jobs.passenger_cleaning_job <input_csv> <target_folder>
+    spark-submit --py-files quarry.zip quarry/jobs/passenger_cleaning_job.py <input_csv> <target_folder>
 
 The export is read as text (every column a string), cast to the passenger
 types, cleaned by :func:`quarry.plans.passengers.clean` (drop Ticket, Name,

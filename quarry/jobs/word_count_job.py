@@ -2,7 +2,8 @@
 
 Usage::
 
-    spark-submit -m quarry.jobs.word_count_job <input> <target_folder>
+    python -m quarry.jobs.word_count_job <input> <target_folder>
+    spark-submit --py-files quarry.zip quarry/jobs/word_count_job.py <input> <target_folder>
 
 ``input`` is a folder of text files, or a Parquet table with a ``value``
 column of lines.  Words are maximal runs of non-whitespace characters with

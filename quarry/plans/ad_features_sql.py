@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-ad feature rows, over view ``ad_events``."""
+"""DuckDB SQL for the per-ad feature rows, over view ``ad_events``."""
 
 _FIRST = "(time, target_audience_count)"
 

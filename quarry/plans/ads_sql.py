@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each ad query returns.
+"""DuckDB SQL stating what each ad query returns.
 
 Each constant reads a view named ``ad_events`` and is written in the plain
 shape of the question (joins of grouped subqueries, ``NOT IN``), independent

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the passenger queries, over view ``passengers``."""
+"""DuckDB SQL for the passenger queries, over view ``passengers``."""
 
 SURVIVAL_COUNTS = "select Survived, count(*) as count from passengers group by Survived"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staff queries, over views ``employee``,
+"""DuckDB SQL for the staff queries, over views ``employee``,
 ``company`` and ``office``."""
 
 FULL_NAME = "select id, concat(name, ' ', coalesce(surname, '')) as fio from employee"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for word counting, over view ``text_lines``."""
+"""DuckDB SQL for word counting, over view ``text_lines``."""
 
 WORD_COUNT = r"""
 select word, count(*) as count

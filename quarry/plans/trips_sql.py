@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trip queries, over views ``taxi_trips`` and
+"""DuckDB SQL for the trip queries, over views ``taxi_trips`` and
 ``taxi_cars``.  Local times use the fixed UTC+3 offset of the defaults."""
 
 _LOCAL_START = "((trip_start_timestamp at time zone 'UTC') + interval 3 hour)"

@@ -132,8 +132,9 @@ def test_bmp_decoding_drops_bad_files(spark):
     odd_width = bmp(5, 3, 2)
     decoded = images.decode_bmp(odd_width)
     assert decoded[:3] == (3, 5, 3) and len(decoded[4]) == 3 * 5 * 3
-    assert images.decode_bmp(good[:-10]) is None  # truncated
-    assert images.decode_bmp(b"\x00" * 2000) is None  # random bytes
+    # Corrupt files made up for the test: a truncated image and bytes that are no image.
+    assert images.decode_bmp(good[:-10]) is None
+    assert images.decode_bmp(b"\x00" * 2000) is None
     rows = [
         ("file:/x/cats/a.bmp", good),
         ("file:/x/dogs/b.bmp", odd_width),

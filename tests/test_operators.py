@@ -108,6 +108,7 @@ def _bmp(seed):
 
 
 def test_scan_images_reads_folders_and_drops_corrupt_files(spark, tmp_path):
+    # Image files made up for the test, one of them deliberately not an image.
     rows = [("cats", "a.bmp", _bmp(1)), ("cats", "bad.bmp", b"not an image"), ("dogs", "b.bmp", _bmp(2))]
     for folder, name, content in rows:
         (tmp_path / folder).mkdir(exist_ok=True)

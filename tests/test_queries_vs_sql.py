@@ -1,4 +1,4 @@
-"""Every query with reference SQL, compared row by row with DuckDB on the same tables.
+"""Every query that has DuckDB SQL, compared row by row with DuckDB on the same tables.
 
 Runs over the smallest scale and over the odd tables (NULLs, repeated rows,
 repeated keys).
@@ -24,7 +24,7 @@ from quarry.plans import (
     trips_sql,
 )
 
-# (query over a data folder, reference SQL, whether row order is part of the result)
+# (query over a data folder, its DuckDB SQL, whether row order is part of the result)
 CASES = [
     (ads.ad_daily_activity_query, ads_sql.DAILY_ACTIVITY, False),
     (ads.ad_unique_counts_query, ads_sql.UNIQUE_COUNTS, False),

@@ -9,6 +9,7 @@ from quarry.sources.roundtrip import compare_multiset, csv_roundtrip, export_rou
 from quarry.sources.sinks import write_csv, write_parquet, write_splits, write_text
 from quarry.sources.tables import read_table, scan_csv, scan_text, table_path
 
+# Rows made up for the test: NULLs, an exact repeat, empty text, quotes and commas, non-ASCII.
 ODD_ROWS = [
     (1, "plain", 1.5),
     (2, None, None),
