@@ -7,6 +7,7 @@ from quarry.jobs import (
     ad_ctr_scoring_job,
     ad_ctr_training_job,
     ad_feature_job,
+    ad_stream_job,
     passenger_cleaning_job,
     word_count_job,
 )
@@ -25,6 +26,8 @@ from quarry.sources.tables import read_table, table_path
         (word_count_job, ["x"]),
         (ad_ctr_training_job, ["a", "b"]),
         (ad_ctr_scoring_job, ["a"]),
+        (ad_stream_job, ["daily_activity", "a", "b"]),
+        (ad_stream_job, ["no_such_report", "a", "b", "c"]),
     ],
 )
 def test_wrong_argument_count_exits_with_usage(job, args, capsys):
@@ -65,3 +68,12 @@ def test_word_count_job_reads_text_folders(spark, tmp_path):
     assert word_count_job.main([str(tmp_path / "in"), out]) == 0
     counts = {r["word"]: r["count"] for r in word_count_job.read_counts(spark, out).collect()}
     assert counts == {"Data": 1, "data": 3, "data,": 1, "über": 1}
+
+
+def test_stream_job_catches_up(spark, data_root):
+    landing = fresh_dir(spark, "t-job-landing")
+    read_table(spark, f"{data_root}/sf0.001", "ad_events").write.parquet(landing)
+    checkpoint, result = fresh_dir(spark, "t-job-state"), fresh_dir(spark, "t-job-result")
+    assert ad_stream_job.main(["daily_activity", landing, checkpoint, result]) == 0
+    total = spark.read.parquet(result).agg(F.sum("count_events")).first()[0]
+    assert total == read_table(spark, f"{data_root}/sf0.001", "ad_events").count()
