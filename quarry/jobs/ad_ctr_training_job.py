@@ -42,8 +42,7 @@ def ad_ctr_model_training_query(spark: SparkSession, data_dir: str) -> DataFrame
     """Feature job, then tuning of all four families; returns the per-family table."""
     target = _features_folder(spark, data_dir)
     model_path = fresh_dir(spark, "ad-ctr-model")
-    result = run(spark, f"{target}/train", f"{target}/test", model_path).cache()
-    result.count()
+    result = run(spark, f"{target}/train", f"{target}/test", model_path)
     _TRAINED[(shared_dir(spark), data_dir)] = (model_path, f"{target}/test")
     return result
 
