@@ -55,8 +55,12 @@ def string_indexer(cols: Sequence[str], suffix: str = "_index") -> StringIndexer
 
 
 def vector_indexer(max_categories: int = 2, input_col: str = "features", output: str = "indexed") -> VectorIndexer:
-    """Treat vector slots with at most ``max_categories`` distinct values as categorical."""
-    return VectorIndexer(inputCol=input_col, outputCol=output, maxCategories=max_categories)
+    """Treat vector slots with at most ``max_categories`` distinct values as categorical.
+
+    A value not seen when fitting (for example a flag value present only in
+    rows scored later) gets an extra category instead of failing the job.
+    """
+    return VectorIndexer(inputCol=input_col, outputCol=output, maxCategories=max_categories, handleInvalid="keep")
 
 
 # ---------------------------------------------------------------- estimators

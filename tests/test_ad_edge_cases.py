@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import ads
 from quarry.plans.ad_features import ad_features
+from quarry.sources.tables import read_table
 
 COLUMNS = (
     "date date, time timestamp, event string, platform string, ad_id bigint, client_union_id bigint, "
@@ -185,3 +186,14 @@ def test_revenue_breakdown_keep_partial(spark):
     kept = {r["date"]: r for r in ads.revenue_breakdown(df, keep_partial=True).collect()}
     assert kept[dt.date(2021, 3, 5)]["click_profit"] == 0.0
     assert kept[dt.date(2021, 3, 5)]["total_profit"] == pytest.approx(0.1)
+
+
+def test_first_rows_are_real_distinct_rows(spark, data_root):
+    from quarry.plans import staff
+
+    employee = read_table(spark, f"{data_root}/odd", "employee")
+    rows = staff.first_rows(employee, 10).collect()
+    assert len(rows) == 10 and len({r["id"] for r in rows}) == 10
+    known = {(r["id"], r["name"], r["surname"]) for r in employee.select("id", "name", "surname").collect()}
+    assert all((r["id"], r["name"], r["surname"]) in known for r in rows)
+    assert staff.first_rows(employee.limit(3), 10).count() == 3

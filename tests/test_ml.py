@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.ml import images, models, workflows
-from quarry.ml.ad_ctr import categorical_slots, score, train_ctr_model
+from quarry.ml.ad_ctr import batch_predict, categorical_slots, read_predictions, score, train_ctr_model
 from quarry.plans import passengers
 from quarry.plans.ad_features import FEATURE_COLUMNS
 from quarry.session import fresh_dir
@@ -155,3 +155,32 @@ def test_image_classifier_counts(spark, data_root):
     assert row["train_images"] + row["test_images"] == decodable
     assert row["dropped"] == files.count() - decodable
     assert 0.0 <= row["accuracy"] <= 1.0
+
+
+def test_forest_tuning_picks_a_grid_point_and_refits(spark, data_root):
+    flowers = read_table(spark, f"{data_root}/odd", "flower_samples")
+    row = workflows.flower_forest_tuning(flowers).first()
+    assert row["impurity"] in ("entropy", "gini")
+    assert row["maxDepth"] in (2, 3, 4, 5)
+    assert row["numTrees"] in range(3, 22, 3)
+    assert 0.0 <= row["validation_f1"] <= 1.0 and row["test_accuracy"] > 0.5
+
+
+def test_batch_predict_writes_headerless_csv(spark):
+    # Made-up feature rows for the test.
+    rows = [(i, 100 + i, i % 2, 1, 0, float(i), 1 + i % 5, 0.01 * (i % 7)) for i in range(60)]
+    rows.append((99, 5, 0, 0, 1, 2.0, 1, None))
+    df = spark.createDataFrame(rows, "ad_id long, target_audience_count long, has_video int, is_cpm int, is_cpc int, ad_cost double, day_count long, ctr double")
+    features_path = fresh_dir(spark, "t-score-in")
+    df.write.parquet(features_path)
+    model_path = fresh_dir(spark, "t-score-model")
+    train_ctr_model(df, df, model_path, families=["tree"])
+    out = fresh_dir(spark, "t-score-out")
+    batch_predict(spark, model_path, features_path, out)
+    first_line = spark.read.text(out).first()["value"]
+    assert first_line.split(",")[0].isdigit()
+    written = {r["ad_id"]: r["prediction"] for r in read_predictions(spark, out).collect()}
+    in_memory = {r["ad_id"]: r["prediction"] for r in score(model_path, df).collect()}
+    assert written.keys() == in_memory.keys() and 99 in written
+    for k, v in in_memory.items():
+        assert written[k] == pytest.approx(v)
