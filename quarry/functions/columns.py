@@ -6,6 +6,8 @@ code generation and can be used in batch and streaming plans alike.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,18 +76,54 @@ def utc_wall_clock(ts: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)), epoch)
 
 
+_OFFSET = re.compile(r"(?:UTC|GMT)?\s*([+-])(\d{1,2})(?::?(\d{2}))?")
+
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def fixed_offset_seconds(tz: str) -> int | None:
+    """Seconds east of UTC for a fixed-offset zone ('+03:00', 'UTC+3', 'UTC'); None for a region."""
+    text = tz.strip()
+    if text.upper() in ("UTC", "GMT", "Z", "+00:00", "-00:00"):
+        return 0
+    m = _OFFSET.fullmatch(text)
+    if m is None:
+        return None
+    sign = 1 if m.group(1) == "+" else -1
+    return sign * (int(m.group(2)) * 3600 + int(m.group(3) or 0) * 60)
+
+
+def _local_micros(ts: ColumnOrName, offset: int) -> Column:
+    return F.unix_micros(col(ts)) + F.lit(offset * 1_000_000)
+
+
 def local_time(ts: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
-    """Wall-clock time of an instant in zone ``tz`` (an offset such as ``+03:00`` or a region)."""
+    """Wall-clock time of an instant in zone ``tz`` (an offset such as ``+03:00`` or a region).
+
+    A fixed offset is added as a constant; a region zone goes through
+    ``convert_timezone`` so daylight-saving changes are honoured.
+    """
+    offset = fixed_offset_seconds(tz)
+    if offset is not None:
+        return F.timestamp_add("SECOND", F.lit(offset), utc_wall_clock(ts))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ts))
 
 
 def local_hour(ts: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
-    """Hour 0-23 of an instant in zone ``tz``."""
+    """Hour 0-23 of an instant in zone ``tz`` (integer arithmetic for fixed offsets)."""
+    offset = fixed_offset_seconds(tz)
+    if offset is not None:
+        return F.pmod(F.floor(_local_micros(ts, offset) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
     return F.hour(local_time(ts, tz))
 
 
 def local_date(ts: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
-    """Calendar date of an instant in zone ``tz``."""
+    """Calendar date of an instant in zone ``tz`` (integer arithmetic for fixed offsets)."""
+    offset = fixed_offset_seconds(tz)
+    if offset is not None:
+        days = F.floor(_local_micros(ts, offset) / F.lit(MICROS_PER_DAY)).cast("int")
+        return F.date_from_unix_date(days)
     return local_time(ts, tz).cast("date")
 
 

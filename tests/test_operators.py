@@ -116,3 +116,18 @@ def test_scan_images_reads_folders_and_drops_corrupt_files(spark, tmp_path):
     images = scan_images(spark, {0: str(tmp_path / "cats"), 1: str(tmp_path / "dogs")})
     got = sorted((r["label"], r["image"]["height"], r["image"]["nChannels"]) for r in images.collect())
     assert got == [(0, 24, 3), (1, 24, 3)]
+
+
+def test_fixed_offset_and_region_zones_agree_with_convert_timezone(spark, data_root):
+    from quarry.functions.columns import fixed_offset_seconds, local_date, local_hour, utc_wall_clock
+
+    assert fixed_offset_seconds("+03:00") == 10800 and fixed_offset_seconds("UTC-5") == -18000
+    assert fixed_offset_seconds("UTC") == 0 and fixed_offset_seconds("Europe/Moscow") is None
+    trips = read_table(spark, f"{data_root}/odd", "taxi_trips")
+    for tz in ["+03:00", "-05:30", "UTC", "America/New_York"]:
+        slow = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock("trip_start_timestamp"))
+        diff = trips.where(
+            (local_hour("trip_start_timestamp", tz) != F.hour(slow))
+            | (local_date("trip_start_timestamp", tz) != slow.cast("date"))
+        )
+        assert diff.count() == 0, tz
