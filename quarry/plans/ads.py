@@ -369,35 +369,32 @@ def platform_share_daily(ads: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- anomalies
 
 
-def _event_rank() -> F.Column:
-    """Order of event kinds at equal times: a click counts before a view, then others."""
-    return F.when(is_event("click"), 0).when(is_event("view"), 1).otherwise(2)
-
-
 def _per_pair_event(ads: DataFrame) -> DataFrame:
-    """One row per (ad, platform, event kind): earliest time and number of rows.
-
-    Only primitive aggregates, so Spark keeps this in a code-generated hash
-    aggregate with partial aggregation; it reduces the log to at most a few
-    rows per (ad, platform) before any struct comparison happens.
-    """
+    """One row per (ad, platform, event kind): earliest time and number of rows."""
     return ads.groupBy("ad_id", "platform", "event").agg(
         F.min("time").alias("time"), F.count(F.lit(1)).alias("events")
     )
 
 
 def platform_first_events(ads: DataFrame) -> DataFrame:
-    """One row per (ad, platform): first event, first click, first view, views and rows.
+    """One row per (ad, platform): earliest time, earliest click, earliest view, views, rows,
+    and whether the first event is a click.
 
-    The first event is the earliest, with a click before a view at equal times.
+    A click wins a tie with any other event at the earliest time, so the first
+    event is a click exactly when the earliest click time equals the earliest
+    time.  Every aggregate is a primitive minimum or count, so this is one
+    code-generated hash aggregate with partial aggregation before the shuffle.
     """
-    folded = _per_pair_event(ads)
-    return folded.groupBy("ad_id", "platform").agg(
-        F.min(F.struct(F.col("time"), _event_rank().alias("rank"), F.col("event"))).alias("first"),
-        F.min(F.when(is_event("click"), F.col("time"))).alias("first_click"),
-        F.min(F.when(is_event("view"), F.col("time"))).alias("first_view"),
-        F.sum(F.when(is_event("view"), F.col("events")).otherwise(0)).alias("views"),
-        F.sum("events").alias("events"),
+    return (
+        ads.groupBy("ad_id", "platform")
+        .agg(
+            F.min("time").alias("first_time"),
+            F.min(F.when(is_event("click"), F.col("time"))).alias("first_click"),
+            F.min(F.when(is_event("view"), F.col("time"))).alias("first_view"),
+            _views().alias("views"),
+            F.count(F.lit(1)).alias("events"),
+        )
+        .withColumn("first_is_click", F.coalesce(F.col("first_click") == F.col("first_time"), F.lit(False)))
     )
 
 
@@ -459,8 +456,8 @@ def first_event_click(ads: DataFrame) -> DataFrame:
     """(ad, platform) groups whose earliest event is a click (a tie goes to the click)."""
     return (
         platform_first_events(ads)
-        .where(F.col("first.event") == "click")
-        .select("ad_id", "platform", F.col("first.event").alias("first_event"))
+        .where(F.col("first_is_click"))
+        .select("ad_id", "platform", F.lit("click").alias("first_event"))
     )
 
 
@@ -489,7 +486,7 @@ def anomaly_flags(ads: DataFrame) -> DataFrame:
             (F.sum("views") == 0).alias("never_viewed"),
             F.min("first_click").alias("firstClick"),
             F.min("first_view").alias("firstView"),
-            count_where(F.col("first.event") == "click").alias("first_click_platforms"),
+            count_where(F.col("first_is_click")).alias("first_click_platforms"),
         )
         .withColumn(
             "click_before_view",
