@@ -86,15 +86,46 @@ def unique_counts(ads: DataFrame) -> DataFrame:
     )
 
 
-def unique_counts_approx(ads: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the distinct ad and campaign counts.
+# log2 of the HyperLogLog sketch size: 2^14 slots, relative standard error about 0.8%.
+SKETCH_LG_K = 14
 
-    The sketch is a fixed few kilobytes per map task whatever the input size;
-    ``rsd`` 0.01 keeps the estimate well within a few percent.
+
+def approx_distinct(c: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Distinct count from a DataSketches HyperLogLog sketch (a few KB per map task)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def unique_counts_approx(ads: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """HyperLogLog estimates of the distinct ad and campaign counts.
+
+    Each map task keeps one fixed-size sketch per column and only the
+    sketches are shuffled, so the cost does not grow with the number of
+    distinct values.
     """
     return ads.agg(
-        F.approx_count_distinct("ad_id", rsd).alias("ad_id_uniqueCount"),
-        F.approx_count_distinct("campaign_union_id", rsd).alias("campaign_id_uniqueCount"),
+        approx_distinct("ad_id", lg_k).alias("ad_id_uniqueCount"),
+        approx_distinct("campaign_union_id", lg_k).alias("campaign_id_uniqueCount"),
+    )
+
+
+def daily_distinct_sketches(ads: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One row per date with binary sketches of its distinct ads and campaigns.
+
+    Sketches can be stored and merged later (:func:`distinct_from_sketches`),
+    so distinct counts over any date range come from the stored daily rows
+    without rescanning the events.
+    """
+    return ads.groupBy("date").agg(
+        F.hll_sketch_agg("ad_id", lg_k).alias("ad_sketch"),
+        F.hll_sketch_agg("campaign_union_id", lg_k).alias("campaign_sketch"),
+    )
+
+
+def distinct_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Merge daily sketches into distinct ad and campaign estimates over all their dates."""
+    return sketches.agg(
+        F.hll_sketch_estimate(F.hll_union_agg("ad_sketch")).alias("ad_id_uniqueCount"),
+        F.hll_sketch_estimate(F.hll_union_agg("campaign_sketch")).alias("campaign_id_uniqueCount"),
     )
 
 
@@ -466,9 +497,9 @@ def first_event_click_count(ads: DataFrame) -> DataFrame:
     return first_event_click(ads).agg(F.count_distinct("ad_id").alias("countBugs"))
 
 
-def first_event_click_count_approx(ads: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`first_event_click_count`."""
-    return first_event_click(ads).agg(F.approx_count_distinct("ad_id", rsd).alias("countBugs"))
+def first_event_click_count_approx(ads: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """HyperLogLog estimate of :func:`first_event_click_count`."""
+    return first_event_click(ads).agg(approx_distinct("ad_id", lg_k).alias("countBugs"))
 
 
 def anomaly_flags(ads: DataFrame) -> DataFrame:

@@ -197,3 +197,17 @@ def test_first_rows_are_real_distinct_rows(spark, data_root):
     known = {(r["id"], r["name"], r["surname"]) for r in employee.select("id", "name", "surname").collect()}
     assert all((r["id"], r["name"], r["surname"]) in known for r in rows)
     assert staff.first_rows(employee.limit(3), 10).count() == 3
+
+
+def test_daily_sketches_merge_to_the_whole_range(spark, data_root):
+    events = read_table(spark, f"{data_root}/odd", "ad_events")
+    exact = ads.unique_counts(events).first()
+    merged = ads.distinct_from_sketches(ads.daily_distinct_sketches(events)).first()
+    for c in ("ad_id_uniqueCount", "campaign_id_uniqueCount"):
+        assert abs(merged[c] - exact[c]) <= 0.05 * exact[c]
+
+
+def test_approx_counts_of_nothing_are_zero(spark):
+    empty = spark.createDataFrame([], COLUMNS)
+    row = ads.unique_counts_approx(empty).first()
+    assert row["ad_id_uniqueCount"] == 0 and row["campaign_id_uniqueCount"] == 0
