@@ -29,6 +29,7 @@ from quarry.functions.columns import (
     click_revenue,
     count_where,
     is_event,
+    local_date,
     local_hour,
     safe_ratio,
     view_revenue,
@@ -558,6 +559,26 @@ def hourly_activity(ads: DataFrame, tz: str = "+00:00") -> DataFrame:
     )
 
 
+def logging_date_mismatch(ads: DataFrame) -> DataFrame:
+    """Per logging date: events, events whose logging date is not the UTC date of
+    their time, and the longest delay of an event logged after its own date ended.
+
+    ``max_delay_seconds`` is the start of the logging date (UTC midnight) minus
+    the event time in whole seconds (rounded down), over events logged on a
+    later date than they happened; NULL when there are none.  A few minutes
+    means midnight spill-over, days mean late delivery.
+    """
+    event_day = local_date("time", "+00:00")
+    day_start_us = F.unix_date(F.col("date")).cast("bigint") * F.lit(86_400_000_000)
+    delay = F.floor((day_start_us - F.unix_micros(F.col("time"))) / F.lit(1_000_000)).cast("bigint")
+    later = F.col("date") > event_day
+    return ads.groupBy("date").agg(
+        F.count(F.lit(1)).alias("events"),
+        count_where(event_day != F.col("date")).alias("mismatched"),
+        F.max(F.when(later, delay)).alias("max_delay_seconds"),
+    )
+
+
 def platform_ctr_daily(ads: DataFrame) -> DataFrame:
     """Views, clicks and CTR per date and platform (NULL platform its own group)."""
     return platform_daily(ads).withColumn("ctr", safe_ratio("count_clicks", "count_views"))
@@ -710,6 +731,10 @@ def ad_hourly_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_activity(_events(spark, data_dir))
 
 
+def ad_logging_date_mismatch_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logging_date_mismatch(_events(spark, data_dir))
+
+
 def ad_platform_ctr_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform_ctr_daily(_events(spark, data_dir))
 

@@ -262,3 +262,12 @@ select date, platform,
        count(*) filter (where event = 'click') / nullif(count(*) filter (where event = 'view'), 0) as ctr
 from ad_events group by date, platform
 """
+
+LOGGING_DATE_MISMATCH = """
+select date, count(*) as events,
+       count(*) filter (where cast(time at time zone 'UTC' as date) <> date) as mismatched,
+       max(case when date > cast(time at time zone 'UTC' as date)
+                then (epoch_us(cast(date as timestamp)) - epoch_us(time at time zone 'UTC')) // 1000000
+           end)::bigint as max_delay_seconds
+from ad_events group by date
+"""

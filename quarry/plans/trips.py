@@ -164,6 +164,21 @@ def top_car_model(trips: DataFrame, cars: DataFrame, k: int = 1) -> DataFrame:
     return top_k(per_model, [F.desc("count"), F.asc_nulls_last("car_model")], k)
 
 
+def normalised_car_models(trips: DataFrame, cars: DataFrame) -> DataFrame:
+    """Trip-car pairs per car model after trimming spaces and folding case.
+
+    ``spellings`` is how many distinct stored spellings fold into the model,
+    so a count above 1 shows where the as-stored ranking splits one model.
+    NULL models stay one NULL group.
+    """
+    model = F.lower(F.trim(F.col("car_model")))
+    return (
+        _trips_per_car_row(trips, cars)
+        .groupBy(model.alias("model"))
+        .agg(F.sum("trips").alias("trips"), F.count_distinct("car_model").alias("spellings"))
+    )
+
+
 def make_share(trips: DataFrame, cars: DataFrame) -> DataFrame:
     per_make = (
         _trips_per_car_row(trips, cars)
@@ -258,5 +273,9 @@ def trip_top_car_model_query(spark: SparkSession, data_dir: str, k: int = 1) ->
     return top_car_model(_trips(spark, data_dir), _cars(spark, data_dir), k)
 
 
+def trip_car_model_normalised_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalised_car_models(_trips(spark, data_dir), _cars(spark, data_dir))
+
+
 def trip_make_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_share(_trips(spark, data_dir), _cars(spark, data_dir))

@@ -120,3 +120,9 @@ select * from (
     from taxi_trips group by taxi_id)
 where zero_seconds + missing_end + absurd_miles > 0
 """
+
+CAR_MODEL_NORMALISED = """
+select lower(trim(c.car_model)) as model, count(*) as trips, count(distinct c.car_model) as spellings
+from taxi_trips t join taxi_cars c on t.taxi_id = c.taxi_id
+group by 1
+"""

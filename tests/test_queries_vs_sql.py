@@ -55,6 +55,7 @@ CASES = [
     (ads.ad_duplicate_events_query, ads_sql.DUPLICATE_EVENTS, False),
     (ads.ad_hourly_activity_query, ads_sql.HOURLY_ACTIVITY, False),
     (ads.ad_platform_ctr_daily_query, ads_sql.PLATFORM_CTR_DAILY, False),
+    (ads.ad_logging_date_mismatch_query, ads_sql.LOGGING_DATE_MISMATCH, False),
     (ad_features.ad_features_split_query, ad_features_sql.AD_FEATURES_SPLIT, False),
     (ad_feature_job.ad_feature_job_query, ad_features_sql.AD_FEATURES_SPLIT, False),
     (exports.ad_events_by_date_parquet_query, ads_sql.EVENTS, False),
@@ -77,6 +78,7 @@ CASES = [
     (trips.car_top_make_query, trips_sql.TOP_MAKE, True),
     (trips.trip_top_car_model_query, trips_sql.TOP_CAR_MODEL, True),
     (trips.trip_make_share_query, trips_sql.MAKE_SHARE, False),
+    (trips.trip_car_model_normalised_query, trips_sql.CAR_MODEL_NORMALISED, False),
     (staff.employee_full_name_query, staff_sql.FULL_NAME, False),
     (staff.employee_salary_stats_query, staff_sql.SALARY_STATS, False),
     (staff.employee_salary_band_counts_query, staff_sql.SALARY_BAND_COUNTS, False),
