@@ -16,11 +16,13 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.jobs import ad_feature_job
 from quarry.ml.ad_ctr import categorical_slots, train_ctr_model
+from quarry.plans.ad_features import ad_features_split
 from quarry.session import build_session, fresh_dir, shared_dir
-from quarry.sources.tables import table_path
+from quarry.sources.tables import read_table, table_path
 
 USAGE = "usage: ad_ctr_training_job <train_parquet> <test_parquet> <model_path>"
 
@@ -56,8 +58,9 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def ad_feature_categorical_slots_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = _features_folder(spark, data_dir)
-    return categorical_slots(spark.read.parquet(f"{target}/train"))
+    """Slot statistics over the training ads, taken from the same split the job writes."""
+    features = ad_features_split(read_table(spark, data_dir, "ad_events"))
+    return categorical_slots(features.where(F.col("split") == "train").drop("split"))
 
 
 def main(argv: list[str]) -> int:

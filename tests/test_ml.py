@@ -184,3 +184,15 @@ def test_batch_predict_writes_headerless_csv(spark):
     assert written.keys() == in_memory.keys() and 99 in written
     for k, v in in_memory.items():
         assert written[k] == pytest.approx(v)
+
+
+def test_categorical_slots_query_matches_written_train_split(spark, data_root):
+    from quarry.jobs import ad_ctr_training_job, ad_feature_job
+
+    d = f"{data_root}/odd"
+    got = {r["feature"]: r["distinct_values"] for r in ad_ctr_training_job.ad_feature_categorical_slots_query(spark, d).collect()}
+    target = fresh_dir(spark, "t-slots")
+    ad_feature_job.run(spark, f"{d}/ad_events.parquet", target)
+    written = spark.read.parquet(f"{target}/train").where("ctr is not null")
+    for feature in FEATURE_COLUMNS:
+        assert got[feature] == written.select(feature).distinct().count()
