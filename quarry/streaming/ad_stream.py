@@ -100,26 +100,54 @@ def start_updates(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, result_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current result: for every key, the row written by the latest batch."""
-    written = spark.read.parquet(result_dir)
+def _latest_rows(written: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in written.columns if c not in (*keys, "batch_id")]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
-    return written.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
+    latest = F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id")).alias("latest")
+    return written.groupBy(*keys).agg(latest).select(
+        *keys, *[F.col(f"latest.{v}").alias(v) for v in values], F.col("latest.batch_id").alias("batch_id")
+    )
+
+
+def read_latest(
+    spark: SparkSession, result_dir: str, keys: Sequence[str], snapshot: str | None = None
+) -> DataFrame:
+    """The current result: for every key, the row written by the latest batch.
+
+    With a ``snapshot`` from :func:`compact`, only batch folders newer than it
+    are read (the filter on ``batch_id`` prunes the older folders) and merged
+    with the snapshot rows.
+    """
+    written = spark.read.parquet(result_dir)
+    if snapshot is not None:
+        snap = spark.read.parquet(snapshot)
+        covered = snap.select(F.max("batch_id")).scalar()
+        written = written.where(F.col("batch_id") > covered).unionByName(snap.select(*written.columns))
+    return _latest_rows(written, keys).drop("batch_id")
+
+
+def compact(spark: SparkSession, result_dir: str, keys: Sequence[str], snapshot: str) -> None:
+    """Write the current result, tagged with the last batch it covers, to ``snapshot``.
+
+    Readers given the snapshot skip every batch folder it covers, so reading
+    stays proportional to the keys plus the batches since the last compaction.
+    The batch folders themselves are left in place for the storage's own
+    retention rules.
+    """
+    _latest_rows(spark.read.parquet(result_dir), keys).write.parquet(snapshot)
 
 
-def read_daily_activity(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(spark, result_dir, ["date"])
+def read_daily_activity(spark: SparkSession, result_dir: str, snapshot: str | None = None) -> DataFrame:
+    return read_latest(spark, result_dir, ["date"], snapshot)
 
 
-def read_daily_revenue(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(spark, result_dir, ["date"])
+def read_daily_revenue(spark: SparkSession, result_dir: str, snapshot: str | None = None) -> DataFrame:
+    return read_latest(spark, result_dir, ["date"], snapshot)
 
 
-def read_first_event_click(spark: SparkSession, result_dir: str) -> DataFrame:
+def read_first_event_click(spark: SparkSession, result_dir: str, snapshot: str | None = None) -> DataFrame:
     """Pairs whose current first event is a click."""
     return (
-        read_latest(spark, result_dir, ["ad_id", "platform"])
+        read_latest(spark, result_dir, ["ad_id", "platform"], snapshot)
         .where(F.col("first_click_time") == F.col("first_time"))
         .select("ad_id", "platform", F.lit("click").alias("first_event"))
     )

@@ -50,3 +50,19 @@ def test_stream_survives_restart_and_matches_batch(spark, report, batch):
     # A third run with nothing new leaves the result unchanged (no row counted twice).
     again = run_report(spark, report, landing, schema, checkpoint, result)
     assert rows(again) == rows(expected)
+
+
+def test_compacted_snapshot_gives_the_same_result(spark):
+    from quarry.streaming.ad_stream import compact, read_daily_activity
+
+    landing, checkpoint, result = fresh_dir(spark, "t-l"), fresh_dir(spark, "t-s"), fresh_dir(spark, "t-r")
+    schema = spark.createDataFrame(WAVE_1, COLUMNS).schema
+    spark.createDataFrame(WAVE_1, COLUMNS).write.mode("append").parquet(landing)
+    run_report(spark, "daily_activity", landing, schema, checkpoint, result)
+    snapshot = fresh_dir(spark, "t-snap")
+    compact(spark, result, ["date"], snapshot)
+    spark.createDataFrame(WAVE_2, COLUMNS).write.mode("append").parquet(landing)
+    full = run_report(spark, "daily_activity", landing, schema, checkpoint, result)
+    assert rows(read_daily_activity(spark, result, snapshot)) == rows(full)
+    expected = ads.daily_activity(spark.createDataFrame(WAVE_1 + WAVE_2, COLUMNS))
+    assert rows(full) == rows(expected)
