@@ -35,6 +35,7 @@ from quarry.functions.columns import (
     view_revenue,
 )
 from quarry.operators.relational import top_k
+from quarry.sources.sinks import write_partition_files
 from quarry.sources.tables import read_table
 
 DEFAULT_DAY = "2021-03-19"
@@ -740,6 +741,15 @@ def ad_platform_ctr_daily_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ad_events_repartition_query(
-    spark: SparkSession, data_dir: str, n: int = 4, shuffle: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 4,
+    shuffle: bool = True,
+    out: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    return spread(_events(spark, data_dir), n, shuffle)
+    """The log over ``n`` partitions; with ``out``, also written as one file per partition."""
+    spread_out = spread(_events(spark, data_dir), n, shuffle)
+    if out is not None:
+        write_partition_files(spread_out, out, fmt)
+    return spread_out

@@ -211,3 +211,15 @@ def test_approx_counts_of_nothing_are_zero(spark):
     empty = spark.createDataFrame([], COLUMNS)
     row = ads.unique_counts_approx(empty).first()
     assert row["ad_id_uniqueCount"] == 0 and row["campaign_id_uniqueCount"] == 0
+
+
+@pytest.mark.parametrize("fmt,suffix", [("parquet", ".parquet"), ("text", ".txt")])
+def test_repartition_writes_one_file_per_partition(spark, data_root, fmt, suffix):
+    from quarry.session import fresh_dir
+
+    out = fresh_dir(spark, "t-spread")
+    df = ads.ad_events_repartition_query(spark, f"{data_root}/sf0.001", n=3, out=out, fmt=fmt)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(out)
+    assert files.count() == 3 and df.rdd.getNumPartitions() == 3
+    back = spark.read.parquet(out) if fmt == "parquet" else spark.read.text(out)
+    assert back.count() == read_table(spark, f"{data_root}/sf0.001", "ad_events").count()
