@@ -33,14 +33,31 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Settings a new job session starts with (adaptive shuffle sizing, skew splits, 256 MB scan splits).
+JOB_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.ui.enabled": "false",
+}
+
+
 def build_session(app_name: str, master: str | None = None) -> SparkSession:
-    """Session for the command-line jobs; cluster settings come from spark-submit."""
+    """Session for the command-line jobs.
+
+    An already active session is used as it is.  A new one starts with
+    :data:`JOB_DEFAULTS`: adaptive execution sizes shuffle partitions at run
+    time (about 256 MB each), merges small ones and splits skewed join
+    partitions, and scans read 256 MB splits.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return (
-        builder.config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    for key, value in JOB_DEFAULTS.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
