@@ -5,7 +5,6 @@ import struct
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.ml import images, models, workflows
 from quarry.ml.ad_ctr import batch_predict, categorical_slots, read_predictions, score, train_ctr_model
