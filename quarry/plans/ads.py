@@ -580,6 +580,28 @@ def logging_date_mismatch(ads: DataFrame) -> DataFrame:
     )
 
 
+def spike_days(ads: DataFrame, ratio: float = 20.0, min_events: int = 100) -> DataFrame:
+    """(date, ad) pairs whose events are at least ``ratio`` times that date's median ad.
+
+    The median is over the per-ad event counts of all ads active that date;
+    ``min_events`` keeps quiet days from flagging ads with a handful of rows.
+    Events are folded per (date, ad) first; the per-date medians are one row
+    per date, so attaching them is a join against a tiny table.
+    """
+    per_pair = ads.groupBy("date", "ad_id").agg(
+        F.count(F.lit(1)).alias("events"), _clicks().alias("clicks")
+    )
+    medians = per_pair.groupBy("date").agg(F.median("events").alias("day_median_events"))
+    return (
+        per_pair.join(medians, "date")
+        .where(
+            (F.col("events") >= F.lit(ratio) * F.col("day_median_events"))
+            & (F.col("events") >= F.lit(min_events))
+        )
+        .withColumn("ratio", F.col("events") / F.col("day_median_events"))
+    )
+
+
 def platform_ctr_daily(ads: DataFrame) -> DataFrame:
     """Views, clicks and CTR per date and platform (NULL platform its own group)."""
     return platform_daily(ads).withColumn("ctr", safe_ratio("count_clicks", "count_views"))
@@ -736,6 +758,10 @@ def ad_logging_date_mismatch_query(spark: SparkSession, data_dir: str) -> DataFr
     return logging_date_mismatch(_events(spark, data_dir))
 
 
+def ad_spike_days_query(spark: SparkSession, data_dir: str, ratio: float = 20.0, min_events: int = 100) -> DataFrame:
+    return spike_days(_events(spark, data_dir), ratio, min_events)
+
+
 def ad_platform_ctr_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform_ctr_daily(_events(spark, data_dir))
 

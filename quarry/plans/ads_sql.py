@@ -271,3 +271,13 @@ select date, count(*) as events,
            end)::bigint as max_delay_seconds
 from ad_events group by date
 """
+
+SPIKE_DAYS = """
+with per_pair as (
+    select date, ad_id, count(*) as events, count(*) filter (where event = 'click') as clicks
+    from ad_events group by date, ad_id),
+medians as (select date, quantile_cont(events, 0.5) as day_median_events from per_pair group by date)
+select p.date, p.ad_id, p.events, p.clicks, m.day_median_events, p.events / m.day_median_events as ratio
+from per_pair p join medians m on p.date = m.date
+where p.events >= 20 * m.day_median_events and p.events >= 100
+"""

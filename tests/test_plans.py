@@ -78,3 +78,9 @@ def test_word_count_stays_in_the_jvm(spark, data_root):
     p = plan(text.word_count(read_table(spark, f"{data_root}/sf0.001", "text_lines")))
     assert "EvalPython" not in p
     assert "partial_count" in p
+
+
+def test_spike_days_joins_only_per_date_medians(events):
+    p = plan(ads.spike_days(events))
+    assert p.count("FileScan parquet") == 2 or p.count("ReusedExchange") >= 1
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p

@@ -56,6 +56,7 @@ CASES = [
     (ads.ad_hourly_activity_query, ads_sql.HOURLY_ACTIVITY, False),
     (ads.ad_platform_ctr_daily_query, ads_sql.PLATFORM_CTR_DAILY, False),
     (ads.ad_logging_date_mismatch_query, ads_sql.LOGGING_DATE_MISMATCH, False),
+    (ads.ad_spike_days_query, ads_sql.SPIKE_DAYS, False),
     (ad_features.ad_features_split_query, ad_features_sql.AD_FEATURES_SPLIT, False),
     (ad_feature_job.ad_feature_job_query, ad_features_sql.AD_FEATURES_SPLIT, False),
     (exports.ad_events_by_date_parquet_query, ads_sql.EVENTS, False),
