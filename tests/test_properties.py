@@ -2,11 +2,14 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
+from zoneinfo import ZoneInfo
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from quarry.functions.columns import fixed_offset_seconds, local_date, local_hour
 from quarry.plans import ads, text
+from quarry.sources.roundtrip import compare_multiset
 
 COLUMNS = (
     "date date, time timestamp, event string, platform string, ad_id bigint, client_union_id bigint, "
@@ -84,3 +87,34 @@ def test_word_count_matches_python_split(spark, lines):
     got = {r["word"]: r["count"] for r in text.word_count(df).collect()}
     expected = Counter(w for line in lines for w in line.replace("\t", " ").split(" ") if w)
     assert got == dict(expected)
+
+
+instants = st.lists(
+    st.datetimes(min_value=dt.datetime(2017, 1, 1), max_value=dt.datetime(2019, 12, 31)),
+    min_size=1,
+    max_size=20,
+)
+
+
+@SETTINGS
+@given(times=instants, tz=st.sampled_from(["+03:00", "-05:30", "UTC", "Europe/Moscow", "America/New_York"]))
+def test_local_hour_and_date_match_python_zoneinfo(spark, times, tz):
+    rows = [(t.replace(tzinfo=dt.timezone.utc),) for t in times]
+    df = spark.createDataFrame(rows, "ts timestamp")
+    got = [(r["h"], r["d"]) for r in df.select(local_hour("ts", tz).alias("h"), local_date("ts", tz).alias("d")).collect()]
+    offset = fixed_offset_seconds(tz)
+    zone = dt.timezone(dt.timedelta(seconds=offset)) if offset is not None else ZoneInfo(tz)
+    expected = [(t.astimezone(zone).hour, t.astimezone(zone).date()) for (t,) in rows]
+    assert got == expected
+
+
+@SETTINGS
+@given(
+    left=st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["a", "b", None])), max_size=12),
+    right=st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["a", "b", None])), max_size=12),
+)
+def test_compare_multiset_matches_counter(spark, left, right):
+    schema = "k int, s string"
+    row = compare_multiset(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).first()
+    assert row["same"] == (Counter(left) == Counter(right))
+    assert row["rows"] == len(right)
