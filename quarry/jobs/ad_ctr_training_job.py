@@ -7,8 +7,8 @@ Usage::
 
 ``train`` and ``test`` are the folders written by the ad feature job.  Ads
 with an unknown CTR are left out of both.  The tuned model of the family with
-the lowest test RMSE is saved to ``model_path`` (replacing it) and the
-per-family RMSE table is printed.
+the lowest test RMSE is saved to ``model_path`` (which must not exist) and
+the per-family RMSE table is printed.
 """
 
 from __future__ import annotations

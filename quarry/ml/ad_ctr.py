@@ -9,7 +9,8 @@ at most two distinct values (the flags) are declared categorical by a vector
 indexer fitted on the training rows.  Each family's best grid point is refit
 on all training rows and scored on the test rows; the family with the lowest
 test RMSE (ties by name) is saved as a single pipeline model that takes
-feature rows and adds ``prediction``.
+feature rows and adds ``prediction``; an existing model path is an error,
+never replaced.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def train_ctr_model(
     """Tune each family by cross-validation, compare on the test rows, save the best.
 
     Returns one row per family with its test RMSE and whether it was chosen.
-    The chosen model is saved to ``model_path``, replacing what was there.
+    The chosen model is saved to ``model_path``, which must not exist yet.
     """
     spark = train.sparkSession
     assemble = models.assembler(FEATURE_COLUMNS, "features")
@@ -125,7 +126,7 @@ def train_ctr_model(
     train_idx.unpersist()
 
     chosen = min(results, key=lambda r: (r[1], r[0]))[0]
-    fitted[chosen].write().overwrite().save(model_path)
+    fitted[chosen].write().save(model_path)
     return spark.createDataFrame([(n, r, n == chosen) for n, r in results], RESULT_SCHEMA)
 
 

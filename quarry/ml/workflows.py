@@ -207,8 +207,8 @@ def passenger_classifiers(
     """Accuracy and error of four survival classifiers on one 80/20 split.
 
     Filling and indexing are fitted on the training rows only.  With
-    ``model_root`` every fitted pipeline is saved to ``model_root/<model>``,
-    replacing what was there.
+    ``model_root`` every fitted pipeline is saved to ``model_root/<model>``;
+    saving fails if that path already exists.
     """
     tagged = with_split(passengers, "PassengerId", train=0.8)
     train = tagged.where(F.col("split") == "train").drop("split")
@@ -235,7 +235,7 @@ def passenger_classifiers(
         )
         model = pipeline.fit(train)
         if model_root is not None:
-            model.write().overwrite().save(f"{model_root.rstrip('/')}/{name}")
+            model.write().save(f"{model_root.rstrip('/')}/{name}")
         acc = models.classification_metrics(model.transform(test)).first()["accuracy"]
         return name, acc, None if acc is None else 1.0 - acc
 

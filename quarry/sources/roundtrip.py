@@ -127,7 +127,6 @@ def partitioned_roundtrip(
     df: DataFrame,
     path: str,
     column: str = "date",
-    overwrite: bool = False,
     files_per_value: int | None = None,
 ) -> DataFrame:
     """Write ``df`` as Parquet with one folder per ``column`` value and read it back.
@@ -136,6 +135,6 @@ def partitioned_roundtrip(
     and position; a filter on it later prunes folders instead of files.
     ``files_per_value`` bounds the number of files per folder on large inputs.
     """
-    write_parquet(df, path, partition_by=[column], overwrite=overwrite, files_per_value=files_per_value)
+    write_parquet(df, path, partition_by=[column], files_per_value=files_per_value)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)

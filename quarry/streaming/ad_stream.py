@@ -5,12 +5,12 @@ is the same grouped aggregate as its batch form in :mod:`quarry.plans.ads`,
 run as a stateful streaming aggregation in *update* mode: every micro-batch
 emits only the groups whose value changed.
 
-Output model.  A ``foreachBatch`` sink writes each micro-batch's changed rows
-to ``<result>/batch_id=<n>``, replacing that folder if the batch is replayed
-after a failure.  Spark re-runs a failed batch with the same offsets and the
-same state version, so replays write identical rows and the result is
-exactly-once without a transactional table format.  Readers take, for every
-key, the row of the highest batch id (:func:`read_latest`).
+Output model.  A ``foreachBatch`` sink appends each micro-batch's changed
+rows to ``<result>/batch_id=<n>``.  Spark re-runs a failed batch with the same
+offsets and the same state version, so a replay appends an identical copy of
+rows already there; readers take one row per key from the highest batch id
+(:func:`read_latest`), so copies never change the result and nothing is ever
+deleted.  The result is exactly-once without a transactional table format.
 
 Late rows.  There is no watermark: an event counts toward its own date (or
 corrects its pair's first event) however late it arrives.  State is one row
@@ -71,7 +71,7 @@ def first_event_updates(events: DataFrame) -> DataFrame:
 
 def _batch_writer(result_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_dir.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{result_dir.rstrip('/')}/batch_id={batch_id}")
 
     return write
 

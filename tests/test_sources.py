@@ -43,7 +43,6 @@ def test_writers_fail_on_existing_path(spark, small):
     write_parquet(small, path)
     with pytest.raises(Exception):
         write_parquet(small, path)
-    write_parquet(small, path, overwrite=True)
     assert spark.read.parquet(path).count() == len(ODD_ROWS)
 
 
