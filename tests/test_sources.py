@@ -114,3 +114,26 @@ def test_bounded_files_per_date(spark, data_root):
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(path)
     per_date = files.select(F.regexp_extract("path", "date=([0-9-]+)", 1).alias("d")).groupBy("d").count()
     assert per_date.agg(F.max("count")).first()[0] <= 2
+
+
+def test_csv_read_as_text_or_with_inferred_types(spark, small):
+    path = fresh_dir(spark, "t-infer")
+    write_csv(small.where("id != 2"), path, header=True)
+    as_text = scan_csv(spark, path)
+    inferred = scan_csv(spark, path, infer=True)
+    assert dict(as_text.dtypes) == {"id": "string", "s": "string", "x": "string"}
+    assert dict(inferred.dtypes)["id"] == "int" and dict(inferred.dtypes)["x"] == "double"
+
+
+def test_parquet_with_given_schema_and_json_lines(spark, small):
+    from quarry.sources.sinks import write_json
+    from quarry.sources.tables import scan_parquet
+
+    ppath, jpath = fresh_dir(spark, "t-pq"), fresh_dir(spark, "t-json")
+    write_parquet(small, ppath)
+    assert scan_parquet(spark, ppath, schema=small.schema).schema == small.schema
+    write_json(small, jpath, single_file=True)
+    lines = spark.read.text(jpath).collect()
+    assert len(lines) == len(ODD_ROWS) and all(r["value"].startswith("{") for r in lines)
+    back = spark.read.schema(small.schema).json(jpath)
+    assert compare_multiset(small, back).first()["same"]
