@@ -201,6 +201,24 @@ def passenger_prep(age_fill: float) -> SQLTransformer:
     )
 
 
+def passenger_pipeline(age_fill: float, classifier) -> Pipeline:
+    """Preparation, category indexes, feature vector and ``classifier`` as one pipeline."""
+    return Pipeline(
+        stages=[
+            passenger_prep(age_fill),
+            models.string_indexer(["Sex", "Embarked"]),
+            models.assembler(PASSENGER_FEATURES),
+            classifier,
+        ]
+    )
+
+
+def training_age_fill(train: DataFrame) -> float:
+    """Mean known age of the training rows, rounded half to even (0 when none is known)."""
+    value = train.select(F.bround(F.avg("Age"), 0)).first()[0]
+    return 0.0 if value is None else float(value)
+
+
 def passenger_classifiers(
     passengers: DataFrame, model_root: str | None = None, names: Sequence[str] | None = None
 ) -> DataFrame:
@@ -213,8 +231,7 @@ def passenger_classifiers(
     tagged = with_split(passengers, "PassengerId", train=0.8)
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
-    age_fill = train.select(F.bround(F.avg("Age"), 0)).first()[0]
-    age_fill = 0.0 if age_fill is None else float(age_fill)
+    age_fill = training_age_fill(train)
     classifiers = {
         "logistic": models.logistic_regression(),
         "tree": models.tree_classifier(),
@@ -225,15 +242,7 @@ def passenger_classifiers(
 
     def fit_and_score(item):
         name, clf = item
-        pipeline = Pipeline(
-            stages=[
-                passenger_prep(age_fill),
-                models.string_indexer(["Sex", "Embarked"]),
-                models.assembler(PASSENGER_FEATURES),
-                clf,
-            ]
-        )
-        model = pipeline.fit(train)
+        model = passenger_pipeline(age_fill, clf).fit(train)
         if model_root is not None:
             model.write().save(f"{model_root.rstrip('/')}/{name}")
         acc = models.classification_metrics(model.transform(test)).first()["accuracy"]

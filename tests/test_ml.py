@@ -86,10 +86,16 @@ def test_passenger_pipeline_reloads_and_predicts_the_same(spark, data_root):
     out = workflows.passenger_classifiers(df, root, names=["logistic"]).first()
     assert out["model"] == "logistic" and out["accuracy"] + out["error"] == pytest.approx(1.0)
     assert out["accuracy"] > 0.6
-    reloaded = workflows.load_pipeline(f"{root}/logistic")
-    a = reloaded.transform(df).select("PassengerId", "prediction").orderBy("PassengerId").collect()
-    b = workflows.load_pipeline(f"{root}/logistic").transform(df).select("PassengerId", "prediction").orderBy("PassengerId").collect()
-    assert a == b and len(a) > 0
+    fitted = workflows.passenger_pipeline(workflows.training_age_fill(df), models.tree_classifier()).fit(df)
+    path = fresh_dir(spark, "t-passenger-tree")
+    fitted.write().save(path)
+    reloaded = workflows.load_pipeline(path)
+
+    def predictions(model):
+        return model.transform(df).select("PassengerId", "prediction").orderBy("PassengerId").collect()
+
+    assert predictions(reloaded) == predictions(fitted)
+    assert len(predictions(reloaded)) > 0
 
 
 def test_ctr_training_chooses_lowest_rmse_and_reloads(spark):
