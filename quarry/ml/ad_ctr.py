@@ -74,20 +74,18 @@ def categorical_slots(train: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def train_ctr_model(
+def tune_families(
     train: DataFrame,
     test: DataFrame,
-    model_path: str,
     folds: int = 3,
     parallelism: int = 8,
     families: list[str] | None = None,
-) -> DataFrame:
-    """Tune each family by cross-validation, compare on the test rows, save the best.
+) -> dict[str, tuple[PipelineModel, float]]:
+    """Tune each family by cross-validation; return its refit pipeline and test RMSE.
 
-    Returns one row per family with its test RMSE and whether it was chosen.
-    The chosen model is saved to ``model_path``, which must not exist yet.
+    Each pipeline takes feature rows (the six feature columns) and adds
+    ``prediction``.
     """
-    spark = train.sparkSession
     assemble = models.assembler(FEATURE_COLUMNS, "features")
     train_vec = assemble.transform(labelled(train)).select("features", LABEL).cache()
     indexer = models.vector_indexer(2, "features", "indexed").fit(train_vec)
@@ -120,14 +118,34 @@ def train_ctr_model(
     # jobs, and overlapping them keeps the executors busy.
     with ThreadPoolExecutor(max_workers=max(1, len(chosen_families))) as pool:
         tuned = list(pool.map(tune, chosen_families))
-    fitted = {name: pipeline for name, pipeline, _ in tuned}
-    results = [(name, rmse) for name, _, rmse in tuned]
     train_vec.unpersist()
     train_idx.unpersist()
+    return {name: (pipeline, rmse) for name, pipeline, rmse in tuned}
+
+
+def choose(tuned: dict[str, tuple[PipelineModel, float]]) -> str:
+    """The family with the lowest test RMSE, ties by name."""
+    return min(tuned, key=lambda name: (tuned[name][1], name))
+
+
+def train_ctr_model(
+    train: DataFrame,
+    test: DataFrame,
+    model_path: str,
+    folds: int = 3,
+    parallelism: int = 8,
+    families: list[str] | None = None,
+) -> DataFrame:
+    """Tune each family by cross-validation, compare on the test rows, save the best.
 
-    chosen = min(results, key=lambda r: (r[1], r[0]))[0]
-    fitted[chosen].write().save(model_path)
-    return spark.createDataFrame([(n, r, n == chosen) for n, r in results], RESULT_SCHEMA)
+    Returns one row per family with its test RMSE and whether it was chosen.
+    The chosen model is saved to ``model_path``, which must not exist yet.
+    """
+    tuned = tune_families(train, test, folds, parallelism, families)
+    chosen = choose(tuned)
+    tuned[chosen][0].write().save(model_path)
+    rows = [(name, rmse, name == chosen) for name, (_, rmse) in sorted(tuned.items())]
+    return train.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
 def score(model_path: str, features: DataFrame, id_col: str = "ad_id") -> DataFrame:

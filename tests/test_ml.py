@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 
 from quarry.ml import images, models, workflows
-from quarry.ml.ad_ctr import batch_predict, categorical_slots, read_predictions, score, train_ctr_model
+from quarry.ml.ad_ctr import (
+    batch_predict,
+    categorical_slots,
+    read_predictions,
+    score,
+    train_ctr_model,
+    tune_families,
+)
 from quarry.plans import passengers
 from quarry.plans.ad_features import FEATURE_COLUMNS
 from quarry.session import fresh_dir
@@ -117,8 +124,11 @@ def test_ctr_training_chooses_lowest_rmse_and_reloads(spark):
     assert chosen == [min(result, key=lambda f: (result[f]["test_rmse"], f))]
     scored = score(path, train).orderBy("ad_id").collect()
     assert len(scored) == train.count()
-    again = score(path, train).orderBy("ad_id").collect()
-    assert scored == again
+    # The saved model predicts what the same pipeline predicts in memory.
+    tuned = tune_families(train, test, families=chosen)
+    in_memory = tuned[chosen[0]][0].transform(train.select("ad_id", *FEATURE_COLUMNS))
+    expected = in_memory.select("ad_id", "prediction").orderBy("ad_id").collect()
+    assert [(r["ad_id"], r["prediction"]) for r in scored] == [(r["ad_id"], r["prediction"]) for r in expected]
     slots = {r["feature"]: r for r in categorical_slots(train).collect()}
     assert [s for s in FEATURE_COLUMNS if slots[s]["categorical"]] == ["has_video", "is_cpm", "is_cpc"]
 
