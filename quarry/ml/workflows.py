@@ -229,7 +229,8 @@ def passenger_classifiers(
     saving fails if that path already exists.
     """
     tagged = with_split(passengers, "PassengerId", train=0.8)
-    train = tagged.where(F.col("split") == "train").drop("split")
+    # The training rows feed the age fill and four concurrent fits; keep them cached meanwhile.
+    train = tagged.where(F.col("split") == "train").drop("split").cache()
     test = tagged.where(F.col("split") == "test").drop("split")
     age_fill = training_age_fill(train)
     classifiers = {
@@ -252,6 +253,7 @@ def passenger_classifiers(
     # lets the scheduler overlap them instead of running one after another.
     with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
         rows = list(pool.map(fit_and_score, chosen))
+    train.unpersist()
     schema = StructType(
         [StructField("model", StringType()), StructField("accuracy", DoubleType()), StructField("error", DoubleType())]
     )
