@@ -118,3 +118,21 @@ def test_compare_multiset_matches_counter(spark, left, right):
     row = compare_multiset(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).first()
     assert row["same"] == (Counter(left) == Counter(right))
     assert row["rows"] == len(right)
+
+
+@SETTINGS
+@given(rows=event_rows)
+def test_daily_top_ad_matches_brute_force(spark, rows):
+    per_pair = Counter()
+    clicks = Counter()
+    for ad, event, _, minute in rows:
+        day = (T0 + dt.timedelta(minutes=minute)).date()
+        per_pair[(day, ad)] += 1
+        clicks[(day, ad)] += event == "click"
+    expected = {}
+    for day in {d for d, _ in per_pair}:
+        pairs = [(n, -ad, ad) for (d, ad), n in per_pair.items() if d == day]
+        n, _, ad = max(pairs)
+        expected[day] = (ad, n, clicks[(day, ad)], n / sum(p[0] for p in pairs))
+    got = {r["date"]: (r["ad_id"], r["events"], r["clicks"], r["share"]) for r in ads.daily_top_ad(to_df(spark, rows)).collect()}
+    assert got == expected
