@@ -9,6 +9,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,55 +20,71 @@ from quarry.sources.tables import read_table
 
 @dataclass(frozen=True)
 class CapFilters:
-    """A structured random product code whose words are the centres of spherical caps.
+    """Structured random product codes whose words are the centres of spherical caps.
 
     A code word joins one of ``words`` random unit vectors from each of
-    ``blocks`` parts of the space, so there are ``words ** blocks`` directions
+    ``blocks`` parts of the space, so a code has ``words ** blocks`` directions
     but only ``words * blocks`` vectors to compare with.  A vector belongs to
-    each filter whose direction it exceeds ``threshold`` in cosine with.
+    each filter whose direction it exceeds ``threshold`` in cosine with.  The
+    directions of one code resemble each other, so there are several ``codes``,
+    each in a rotated space: a vector far from one code is close to another.
     """
 
+    codes: int
     blocks: int
     words: int
     threshold: float
     seed: int = 42
 
     @classmethod
-    def for_size(cls, rows: int, dimension: int, filters_per_vector: float = 24.0) -> CapFilters:
+    def for_size(cls, rows: int, dimension: int, filters_per_vector: float = 32.0, codes: int = 8) -> CapFilters:
         """Filters so narrow that one holds about a hundred of ``rows`` unrelated vectors.
 
         Each vector then falls into about ``filters_per_vector`` filters at any
         table size.  Two vectors at cosine 0.98 share each of them with a
-        probability above one half, so few pairs share none.
+        probability above one half, so about one pair in a thousand shares none.
         """
-        directions = max(1024.0, rows * filters_per_vector / 100)
+        directions = max(2048.0, rows * filters_per_vector / 100) / codes
         blocks = 2 if directions <= 1 << 20 else 3
         words = math.ceil(directions ** (1 / blocks))
-        share = min(0.5, filters_per_vector / words**blocks)
-        return cls(blocks, words, NormalDist().inv_cdf(1 - share) / math.sqrt(dimension))
-
-    def codebooks(self, dimension: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """A random rotation, which spreads every vector evenly over the blocks, and each block's unit vectors."""
+        normal = NormalDist().inv_cdf(1 - min(0.5, filters_per_vector / codes / words**blocks))
+        # The cosine with a random direction follows Student's t after a change of scale.
+        freedom = max(1, dimension - 1)
+        student = normal * (1 + (normal**2 + 1) / (4 * freedom))
+        return cls(codes, blocks, words, student / math.sqrt(student**2 + freedom))
+
+    def codebooks(self, dimension: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
+        """Of each code, its random rotation and the unit vectors of its blocks."""
         random = np.random.default_rng(self.seed)
-        rotation = np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
         parts = np.array_split(np.arange(dimension), min(self.blocks, dimension))
-        books = [random.standard_normal((self.words, len(part))) for part in parts]
-        return rotation, [book / np.linalg.norm(book, axis=1, keepdims=True) for book in books]
-
-    def decode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (row, filter) pairs of the unit vectors in ``unit``, ordered by row and filter.
-
-        Block by block, a partial code word is dropped as soon as even the best
-        words of the blocks to come cannot lift it over the threshold.
+        found = []
+        for _ in range(self.codes):
+            rotation = np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
+            books = [random.standard_normal((self.words, len(part))) for part in parts]
+            found.append((rotation, [book / np.linalg.norm(book, axis=1, keepdims=True) for book in books]))
+        return found
+
+    def decode(self, unit: np.ndarray, codebooks: list) -> tuple[np.ndarray, np.ndarray]:
+        """All (row, filter) pairs of the unit vectors in ``unit``, ordered by row and filter."""
+        found = [self._decode_one(unit @ rotation, books) for rotation, books in codebooks]
+        rows = np.concatenate([rows for rows, _ in found])
+        filters = np.concatenate([words + code * self.words**self.blocks for code, (_, words) in enumerate(found)])
+        order = np.lexsort((filters, rows))
+        return rows[order], filters[order]
+
+    def _decode_one(self, turned: np.ndarray, books: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """List-decode one code block by block.
+
+        A partial code word is dropped as soon as even the best words of the
+        blocks to come cannot lift it over the threshold.
         """
-        rotation, books = self.codebooks(unit.shape[1])
-        turned, scores, start = unit @ rotation, [], 0
+        scores, start = [], 0
         for book in books:
             scores.append(turned[:, start : start + book.shape[1]] @ book.T)
             start += book.shape[1]
         best = np.cumsum([score.max(axis=1) for score in reversed(scores)], axis=0)[::-1]
         needed = self.threshold * math.sqrt(len(books))
-        rows, codes, sums = np.arange(len(unit)), np.zeros(len(unit), np.int64), np.zeros(len(unit))
+        rows, codes, sums = np.arange(len(turned)), np.zeros(len(turned), np.int64), np.zeros(len(turned))
         for block, score in enumerate(scores):
             total = sums[:, None] + score[rows]
             rest = best[block + 1][rows][:, None] if block + 1 < len(books) else 0.0
@@ -82,21 +99,37 @@ def _unit_vectors(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _decode_mixed(filters: CapFilters, column: pa.Array, codebooks: dict[int, list]) -> tuple[np.ndarray, np.ndarray]:
+    """Decode vectors of any mix of dimensions; only those of one dimension are ever compared."""
+    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    found = []
+    for size in np.unique(sizes).tolist():
+        own = np.flatnonzero(sizes == size)
+        books = codebooks.setdefault(size, None) or filters.codebooks(size)
+        codebooks[size] = books
+        rows, codes = filters.decode(_unit_vectors(column.take(pa.array(own))), books)
+        found.append((own[rows], codes))
+    rows, codes = (np.concatenate(parts) for parts in zip(*found))
+    order = np.argsort(rows, kind="stable")
+    return rows[order], codes[order].astype(np.int32)
+
+
 def _filtered(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     """One row per vector and filter, with the vector's whole filter list."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codebooks: dict[int, list] = {}  # by dimension
         for whole in batches:
             for start in range(0, whole.num_rows, 1024):
                 batch = whole.slice(start, 1024)
-                rows, codes = filters.decode(_unit_vectors(batch.column("vector")))
+                rows, codes = _decode_mixed(filters, batch.column("vector"), codebooks)
                 ends = np.searchsorted(rows, np.arange(batch.num_rows + 1))
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(codes))
                 out = batch.append_column("filters", lists).take(pa.array(rows))
                 yield out.append_column("filter", pa.array(codes))
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
-    return vectors.mapInArrow(run, f"{columns}, filters array<long>, filter long")
+    return vectors.mapInArrow(run, f"{columns}, filters array<int>, filter int")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
