@@ -50,7 +50,7 @@ class TokenCounter:
         new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.lengths)))[::-1]
         # The library puts a space in front, which is the unit's own first one or, before a line break, a token too many.
         encoded = self.processor.encode([unit.removeprefix(" ") for unit in new], num_threads=1)
-        merged = [len(ids) - (unit[0] != " ") for unit, ids in zip(new, encoded)]
+        merged = [len(ids) - (unit[0] != " ") or 1 for unit, ids in zip(new, encoded)]  # a space alone is one token
         self.lengths = np.concatenate([self.lengths, np.array(merged, np.int64)])
         return sums_by_text(self.lengths[numbers], counts)
 
