@@ -34,7 +34,7 @@ class DropoutEncoder:
     and remembered.  With ``rate`` 0 the result is the model's segmentation.
     """
 
-    def __init__(self, model: bytes, rate: float, seed: int, variants: int = 8, remembered: int = 1 << 20):
+    def __init__(self, model: bytes, rate: float, seed: int, variants: int = 8, remembered: int = 1 << 18):
         vocabulary = Vocabulary.of(model)
         # A space stands for the piece's space mark; a mark in a text is then a character like any other.
         self.ids = {piece.replace(SPACE, " "): i for piece, i in vocabulary.ids.items()}
@@ -165,7 +165,7 @@ class DropoutEncoder:
 
     def encode(self, texts: list[str], keys: list[object]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all ``texts`` in a row, and how many each has; ``keys`` are such as document ids."""
-        if len(self.numbers) * self.variants > 8 * self.remembered:
+        if len(self.numbers) > self.remembered:
             self._forget()
         numbers, counts = self.numbers.of_texts(texts)
         new = len(self.numbers) - len(self.units)
