@@ -15,19 +15,16 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.jobs.ad_ctr_training_job import trained_model
 from quarry.ml.ad_ctr import batch_predict, read_predictions
-from quarry.session import build_session, fresh_dir
+from quarry.session import build_session
 
 USAGE = "usage: ad_ctr_scoring_job <model_path> <input_parquet> <output_folder>"
 
 
-def ad_ctr_batch_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test split with the model trained for ``data_dir`` and read the CSV back."""
-    model_path, test_path = trained_model(spark, data_dir)
-    out = fresh_dir(spark, "ad-ctr-scores")
-    batch_predict(spark, model_path, test_path, out)
-    return read_predictions(spark, out)
+def run(spark: SparkSession, model_path: str, input_path: str, output_path: str) -> DataFrame:
+    """Score the rows at ``input_path`` with a saved model, without training, and read the CSV back."""
+    batch_predict(spark, model_path, input_path, output_path)
+    return read_predictions(spark, output_path)
 
 
 def main(argv: list[str]) -> int:

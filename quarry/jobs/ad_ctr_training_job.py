@@ -21,40 +21,21 @@ from pyspark.sql import functions as F
 from quarry.jobs import ad_feature_job
 from quarry.ml.ad_ctr import categorical_slots, train_ctr_model
 from quarry.plans.ad_features import ad_features_split
-from quarry.session import build_session, fresh_dir, shared_dir
+from quarry.session import build_session, fresh_dir
 from quarry.sources.tables import read_table, table_path
 
 USAGE = "usage: ad_ctr_training_job <train_parquet> <test_parquet> <model_path>"
 
-# Models trained in this process, by (shared folder, data folder): model path and test split path.
-_TRAINED: dict[tuple[str, str], tuple[str, str]] = {}
-
 
 def run(spark: SparkSession, train_path: str, test_path: str, model_path: str) -> DataFrame:
     return train_ctr_model(spark.read.parquet(train_path), spark.read.parquet(test_path), model_path)
 
 
-def _features_folder(spark: SparkSession, data_dir: str) -> str:
-    target = fresh_dir(spark, "ad-features")
-    ad_feature_job.run(spark, table_path(data_dir, "ad_events"), target)
-    return target
-
-
 def ad_ctr_model_training_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature job, then tuning of all four families; returns the per-family table."""
-    target = _features_folder(spark, data_dir)
-    model_path = fresh_dir(spark, "ad-ctr-model")
-    result = run(spark, f"{target}/train", f"{target}/test", model_path)
-    _TRAINED[(shared_dir(spark), data_dir)] = (model_path, f"{target}/test")
-    return result
-
-
-def trained_model(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Model and test-split paths for ``data_dir``, training them if not done in this process."""
-    key = (shared_dir(spark), data_dir)
-    if key not in _TRAINED:
-        ad_ctr_model_training_query(spark, data_dir)
-    return _TRAINED[key]
+    target = fresh_dir(spark, "ad-features")
+    ad_feature_job.run(spark, table_path(data_dir, "ad_events"), target)
+    return run(spark, f"{target}/train", f"{target}/test", fresh_dir(spark, "ad-ctr-model"))
 
 
 def ad_feature_categorical_slots_query(spark: SparkSession, data_dir: str) -> DataFrame:

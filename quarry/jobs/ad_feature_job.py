@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.ad_features import ad_features_split
-from quarry.session import build_session, fresh_dir
+from quarry.session import build_session, fresh_dir, shared_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import table_path
 
@@ -31,6 +31,7 @@ USAGE = "usage: ad_feature_job <input_parquet> <target_folder>"
 def run(spark: SparkSession, input_path: str, target: str, seed: int = 42) -> None:
     """Build the features once, persist them to the shared checkpoint folder, and
     write both splits from that copy so the event log is scanned only once."""
+    shared_dir(spark)
     features = ad_features_split(spark.read.parquet(input_path), seed=seed).checkpoint()
     for part in ("train", "test"):
         write_parquet(features.where(F.col("split") == part).drop("split"), f"{target.rstrip('/')}/{part}")

@@ -27,7 +27,7 @@ USAGE = "usage: passenger_cleaning_job <input_csv> <target_folder>"
 
 
 def run(spark: SparkSession, input_path: str, target: str, single_file: bool = False) -> None:
-    write_csv(clean(scan_csv(spark, input_path, header=True)), target, header=True, single_file=single_file)
+    write_csv(clean(scan_csv(spark, input_path, header=True, multi_line=True)), target, header=True, single_file=single_file)
 
 
 def read_cleaned(spark: SparkSession, target: str) -> DataFrame:

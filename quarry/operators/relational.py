@@ -21,11 +21,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per group; NULL keys form their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def semi_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys`` (``IN (subquery)``)."""
     return df.join(keys, on, "left_semi")
@@ -68,15 +63,12 @@ def with_share(df: DataFrame, count_col: str, name: str = "share") -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
-    """Run Spark SQL over the given tables, each registered as a temporary view by name.
+    """Run Spark SQL over the given tables, each under the name of its argument.
 
-    The text is planned by Catalyst like any DataFrame, so derived tables,
-    subqueries and aliases reused in ``HAVING`` all work and filters still
-    reach the scans.
+    The text names each table in braces, as in ``select * from {events}``; no
+    view is made, so tables of the same name in the session stay as they are.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    return spark.sql(text, **tables)
 
 
 def filter_map_sum(df: DataFrame, keep: Column, value: Column, name: str = "total") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,37 @@ def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     cov = F.covar_samp(F.col(x), F.col(y))
     corr = F.try_divide(cov, F.stddev_samp(F.col(x)) * F.stddev_samp(F.col(y)))
     return pairs.agg(corr.alias("corr"), cov.alias("cov"))
+
+
+def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float, name: str) -> DataFrame:
+    """Linearly interpolated quantile ``p`` of ``value`` per group, exact at any group size.
+
+    A quantile sketch first brackets the wanted rank.  Values below the bracket
+    are only counted, and the rank is then found among the few values inside,
+    folded to distinct ones, so no task holds a large group's values.  Groups of
+    up to 2,000 values are their own bracket.  Null values are left out; a group
+    without any has no row.  Returns the keys and ``name``; null keys form a group.
+    """
+    group = F.struct(*keys) if keys else F.lit(0)
+    rows = df.where(F.col(value).isNotNull()).select(group.alias("group"), F.col(value).cast("double").alias("value"))
+    marks = F.percentile_approx("value", [0.0, max(0.0, p - 0.002), min(1.0, p + 0.002), 1.0], 10000)
+    sizes = rows.groupBy("group").agg(F.count("*").alias("n"), marks.alias("marks"))
+    small = F.col("n") <= 2000
+    brackets = sizes.select(
+        F.col("group").alias("own"),
+        ((F.col("n") - 1) * p).alias("rank"),
+        F.when(small, F.col("marks")[0]).otherwise(F.col("marks")[1]).alias("low"),
+        F.when(small, F.col("marks")[3]).otherwise(F.col("marks")[2]).alias("high"),
+    )
+    placed = rows.join(brackets, rows["group"].eqNullSafe(brackets["own"])).where("value <= high")
+    counted = placed.groupBy("group", "rank", F.when(F.col("value") >= F.col("low"), F.col("value")).alias("value")).count()
+    # The values below the bracket are one row without a value, which sorts first.
+    order = Window.partitionBy("group").orderBy(F.asc_nulls_first("value"))
+    ranked = counted.withColumn("end", F.sum("count").over(order))
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("end") > position, F.col("value")))
+
+    lower, upper, part = at(F.floor("rank")), at(F.ceil("rank")), F.first(F.col("rank") - F.floor("rank"))
+    found = ranked.groupBy("group").agg((lower + (upper - lower) * part).alias(name))
+    return found.select(*[F.col("group")[key].alias(key) for key in keys], name)

@@ -34,7 +34,8 @@ from quarry.functions.columns import (
     safe_ratio,
     view_revenue,
 )
-from quarry.operators.relational import top_k
+from quarry.operators.relational import scalar, top_k
+from quarry.operators.stats import exact_quantile
 from quarry.sources.sinks import write_partition_files
 from quarry.sources.tables import read_table
 
@@ -178,10 +179,10 @@ def top_clicked_ads(ads: DataFrame, day: str = DEFAULT_DAY, k: int = 10) -> Data
 def top_clicked_history(ads: DataFrame, day: str = DEFAULT_DAY, k: int = 10) -> DataFrame:
     """Daily event counts, over the whole log, of the day's ``k`` most-clicked ads.
 
-    The top list holds at most ``k`` ids, so broadcasting it is safe and the
-    big log is filtered in place without a shuffle of its own.
+    Adaptive execution broadcasts the list of top ads where it is small, which
+    spares the log a shuffle of its own.
     """
-    top = F.broadcast(top_clicked_ads(ads, day, k))
+    top = top_clicked_ads(ads, day, k)
     return (
         ads.join(top, "ad_id", "left_semi")
         .groupBy("date", "ad_id")
@@ -247,9 +248,9 @@ def top_ctr(ads: DataFrame, k: int = 10) -> DataFrame:
 
 def ctr_summary(ads: DataFrame) -> DataFrame:
     """Unweighted mean and exact median of per-ad CTR (ads with clicks and views)."""
-    return _clicked_and_viewed(ads).agg(
-        F.avg("CTR").alias("ctr_mean"), F.median("CTR").alias("ctr_median")
-    )
+    per_ad = _clicked_and_viewed(ads)
+    median = exact_quantile(per_ad, [], "CTR", 0.5, "ctr_median")
+    return per_ad.agg(F.avg("CTR").alias("ctr_mean")).select("ctr_mean", scalar(median, F.first("ctr_median")).alias("ctr_median"))
 
 
 def _platform_group_ctr(ads: DataFrame) -> DataFrame:
@@ -262,18 +263,21 @@ def _platform_group_ctr(ads: DataFrame) -> DataFrame:
     )
 
 
+def _mean_and_median(groups: DataFrame, keys: list[str]) -> DataFrame:
+    means = groups.groupBy(*keys).agg(F.avg("ctr").alias("ctr_avg"))
+    medians = exact_quantile(groups, keys, "ctr", 0.5, "ctr_median").withColumnsRenamed({key: f"{key}_of" for key in keys})
+    same = [means[key].eqNullSafe(medians[f"{key}_of"]) for key in keys]
+    return means.join(medians, same, "left").select(*keys, "ctr_avg", "ctr_median")
+
+
 def ctr_by_video(ads: DataFrame) -> DataFrame:
     """Mean and exact median CTR of (ad, platform) groups per video flag."""
-    return _platform_group_ctr(ads).groupBy("has_video").agg(
-        F.avg("ctr").alias("ctr_avg"), F.median("ctr").alias("ctr_median")
-    )
+    return _mean_and_median(_platform_group_ctr(ads), ["has_video"])
 
 
 def ctr_by_video_platform(ads: DataFrame) -> DataFrame:
     """Mean and exact median CTR of (ad, platform) groups per video flag and platform."""
-    return _platform_group_ctr(ads).groupBy("has_video", "platform").agg(
-        F.avg("ctr").alias("ctr_avg"), F.median("ctr").alias("ctr_median")
-    )
+    return _mean_and_median(_platform_group_ctr(ads), ["has_video", "platform"])
 
 
 def _day_ctr(ads: DataFrame, day: str) -> DataFrame:
@@ -288,7 +292,8 @@ def _day_ctr(ads: DataFrame, day: str) -> DataFrame:
 
 def ctr_quantile(ads: DataFrame, day: str = DEFAULT_DAY, p: float = 0.95) -> DataFrame:
     """Exact, linearly interpolated quantile ``p`` of one day's per-ad CTR."""
-    return _day_ctr(ads, day).agg(F.percentile("ctr", p).alias("q95"))
+    found = exact_quantile(_day_ctr(ads, day), [], "ctr", p, "q95")
+    return found.agg(F.first("q95").alias("q95"))  # one row, null without any ad
 
 
 def ctr_quantile_approx(
@@ -467,10 +472,12 @@ def never_viewed_events(ads: DataFrame) -> DataFrame:
 
     The never-viewed ids come from one aggregate; the semi join against them
     is planned by adaptive execution, which broadcasts the id list when it is
-    small and otherwise shuffles with skew splitting.
+    small and otherwise shuffles with skew splitting.  Views cannot belong to
+    these ads, so they are left out before the join and never shuffled.
     """
     ids = per_ad_counts(ads).where(F.col("count_views") == 0).select("ad_id")
-    return ads.join(ids, "ad_id", "left_semi").select(*NEVER_VIEWED_EVENT_COLUMNS)
+    others = ads.where(~F.coalesce(is_event("view"), F.lit(False)))
+    return others.join(ids, "ad_id", "left_semi").select(*NEVER_VIEWED_EVENT_COLUMNS)
 
 
 def click_before_view(ads: DataFrame) -> DataFrame:
@@ -591,7 +598,7 @@ def spike_days(ads: DataFrame, ratio: float = 20.0, min_events: int = 100) -> Da
     per_pair = ads.groupBy("date", "ad_id").agg(
         F.count(F.lit(1)).alias("events"), _clicks().alias("clicks")
     )
-    medians = per_pair.groupBy("date").agg(F.median("events").alias("day_median_events"))
+    medians = exact_quantile(per_pair, ["date"], "events", 0.5, "day_median_events")
     return (
         per_pair.join(medians, "date")
         .where(

@@ -126,16 +126,6 @@ from ad_events group by date
 order by profit desc, date
 """
 
-REVENUE_BREAKDOWN = """
-select v.date, v.view_profit, c.click_profit, v.view_profit + c.click_profit as total_profit
-from (select date, sum(ad_cost / 1000) as view_profit from ad_events
-      where event = 'view' and ad_cost_type = 'CPM' group by date) v
-join (select date, sum(ad_cost) as click_profit from ad_events
-      where event = 'click' and ad_cost_type = 'CPC' group by date) c
-  on v.date = c.date
-where v.view_profit > 0 and c.click_profit > 0
-"""
-
 _SHARES = """
        count(*) filter (where platform = 'ios') / nullif(count(platform), 0) as ios,
        count(*) filter (where platform = 'android') / nullif(count(platform), 0) as android,
@@ -152,14 +142,6 @@ select date, ios, android, web, ios + android + web as checkTotal
 from (select date, {_SHARES} from ad_events where event = 'view' group by date)
 """
 
-CLICK_BEFORE_VIEW = """
-select c.ad_id, c.firstClick at time zone 'UTC' as firstClick, v.firstView at time zone 'UTC' as firstView
-from (select ad_id, min(time) as firstClick from ad_events where event = 'click' group by ad_id) c
-join (select ad_id, min(time) as firstView from ad_events where event = 'view' group by ad_id) v
-  on c.ad_id = v.ad_id
-where c.firstClick < v.firstView
-"""
-
 FIRST_EVENT_CLICK = """
 select ad_id, platform, 'click' as first_event
 from ad_events
@@ -171,22 +153,6 @@ FIRST_EVENT_CLICK_COUNT = f"""
 select count(distinct ad_id) as countBugs from ({FIRST_EVENT_CLICK})
 """
 
-ANOMALY_FLAGS = f"""
-with ads as (select distinct ad_id from ad_events),
-     nv as (select ad_id from ads where ad_id not in (select ad_id from ad_events where event = 'view')),
-     cbv as ({CLICK_BEFORE_VIEW}),
-     fec as (select ad_id, count(*) as n from ({FIRST_EVENT_CLICK}) group by ad_id)
-select a.ad_id,
-       nv.ad_id is not null as never_viewed,
-       cbv.ad_id is not null as click_before_view,
-       coalesce(fec.n, 0) as first_click_platforms
-from ads a
-left join nv on a.ad_id = nv.ad_id
-left join cbv on a.ad_id = cbv.ad_id
-left join fec on a.ad_id = fec.ad_id
-where nv.ad_id is not null or cbv.ad_id is not null or fec.n > 0
-"""
-
 CAMPAIGN_CTR_RANK = """
 select campaign_union_id, views, clicks, clicks / views as ctr
 from (select campaign_union_id,

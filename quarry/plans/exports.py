@@ -15,7 +15,7 @@ def passenger_export_roundtrip_query(spark: SparkSession, data_dir: str) -> Data
 
 
 def taxi_trip_csv_roundtrip_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips rewritten as one headed CSV file, re-read without a schema, compared."""
+    """Trips rewritten as headed CSV files, written in parallel, re-read without a schema, compared."""
     return csv_roundtrip(spark, table_path(data_dir, "taxi_trips"), fresh_dir(spark, "trips-csv"))
 
 

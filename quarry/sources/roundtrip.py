@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quarry.sources.sinks import write_csv, write_json, write_parquet
-from quarry.sources.tables import cast_columns
+from quarry.sources.tables import cast_columns, scan_csv
 
 
 def _blank_strings_as_null(df: DataFrame, schema: StructType) -> DataFrame:
@@ -46,7 +46,7 @@ def compare_multiset(source: DataFrame, copy: DataFrame) -> DataFrame:
 def read_back(spark: SparkSession, fmt: str, path: str, schema: StructType) -> DataFrame:
     """Read a written copy and cast it to the source types."""
     if fmt == "csv":
-        raw = spark.read.option("header", True).csv(path)
+        raw = scan_csv(spark, path, multi_line=True)
     elif fmt == "json":
         raw = spark.read.schema(schema).json(path)
     else:
@@ -98,7 +98,7 @@ def data_file_bytes(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     return files.agg(F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes"))
 
 
-def csv_roundtrip(spark: SparkSession, parquet_path: str, csv_path: str, single_file: bool = True) -> DataFrame:
+def csv_roundtrip(spark: SparkSession, parquet_path: str, csv_path: str, single_file: bool = False) -> DataFrame:
     """Rewrite a Parquet table as headed CSV, read it back with no schema, and compare.
 
     One row per format: data bytes on disk, rows read, and how many columns
@@ -106,7 +106,7 @@ def csv_roundtrip(spark: SparkSession, parquet_path: str, csv_path: str, single_
     """
     src = spark.read.parquet(parquet_path)
     write_csv(src, csv_path, header=True, single_file=single_file)
-    back = spark.read.option("header", True).csv(csv_path)
+    back = scan_csv(spark, csv_path)
 
     def summary(fmt: str, df: DataFrame, path: str, suffix: str) -> DataFrame:
         strings = sum(isinstance(f.dataType, StringType) for f in df.schema.fields)

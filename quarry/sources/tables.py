@@ -33,13 +33,17 @@ def scan_csv(
     header: bool = True,
     schema: StructType | None = None,
     infer: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read CSV.
+    """Read CSV in which quotes inside a field are doubled.
+
+    ``multi_line`` reads fields that hold line breaks; a file can then not be
+    split between tasks, so leave it off where no text has any.
 
     Without a schema every column is a string, as in a raw export; ``infer``
     asks Spark to guess types, which costs an extra pass over the files.
     """
-    reader = spark.read.option("header", header)
+    reader = spark.read.option("header", header).option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

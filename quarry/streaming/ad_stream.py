@@ -38,14 +38,16 @@ from quarry.plans import ads as ad_reports
 
 
 def read_event_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of a landing folder, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Stream the Parquet files of a landing folder.
+
+    A micro-batch takes all files that have landed, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def daily_activity_updates(events: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def run_report(
     schema: StructType,
     checkpoint_dir: str,
     result_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Catch a report up with everything in ``source_dir`` and return its current result.
 

@@ -25,6 +25,7 @@ from quarry.operators.relational import (
     union_all,
 )
 from quarry.operators.stats import describe_columns
+from quarry.operators.stats import exact_quantile
 from quarry.plans import ads
 from quarry.sources.tables import read_table, scan_images
 
@@ -34,7 +35,7 @@ def test_sql_over_views_matches_dataframe_plan(spark, data_root):
     text = """
         select date, count(*) as count_events,
                count_if(event = 'view') as count_views, count_if(event = 'click') as count_clicks
-        from ads_data group by date
+        from {ads_data} group by date
     """
     got = sorted(map(tuple, sql_over_views(spark, text, ads_data=events).collect()))
     assert got == sorted(map(tuple, ads.daily_activity(events).collect()))
@@ -131,3 +132,14 @@ def test_fixed_offset_and_region_zones_agree_with_convert_timezone(spark, data_r
             | (local_date("trip_start_timestamp", tz) != slow.cast("date"))
         )
         assert diff.count() == 0, tz
+
+
+def test_exact_quantile_on_ties_even_counts_and_large_groups(spark):
+    groups = {"one": [7.0], "even": [1.0, 2.0, 3.0, 10.0], "ties": [5.0] * 9 + [6.0], "big": [float(i * i % 7919) for i in range(9001)], None: [1.0, 2.0]}
+    rows = [(key, value) for key, values in groups.items() for value in values] + [("none", None), ("even", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for p in (0.0, 0.5, 0.95, 1.0):
+        got = {r["g"]: r["q"] for r in exact_quantile(df, ["g"], "v", p, "q").collect()}
+        assert got == pytest.approx({key: float(np.quantile(values, p)) for key, values in groups.items()})
+    assert exact_quantile(df, [], "v", 0.5, "q").collect()[0]["q"] == np.median([v for _, v in rows if v is not None])
+    assert exact_quantile(df.where("false"), [], "v", 0.5, "q").collect() == []

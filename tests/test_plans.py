@@ -80,7 +80,11 @@ def test_word_count_stays_in_the_jvm(spark, data_root):
     assert "partial_count" in p
 
 
-def test_spike_days_joins_only_per_date_medians(events):
-    p = plan(ads.spike_days(events))
-    assert p.count("FileScan parquet") == 2 or p.count("ReusedExchange") >= 1
-    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+def test_medians_and_quantiles_hold_no_group_in_one_map(events):
+    for report in (ads.spike_days, ads.ctr_summary, ads.ctr_by_video, ads.ctr_by_video_platform, ads.ctr_quantile):
+        text = plan(report(events))
+        assert "percentile_approx(" in text and "median(" not in text and "percentile(" not in text
+
+
+def test_views_never_reach_the_never_viewed_join(events):
+    assert "NOT coalesce((event" in plan(ads.never_viewed_events(events))

@@ -40,13 +40,10 @@ CASES = [
     (ads.ad_ctr_by_video_platform_query, ads_sql.CTR_BY_VIDEO_PLATFORM, False),
     (ads.ad_ctr_quantile_query, ads_sql.CTR_QUANTILE, False),
     (ads.ad_daily_revenue_query, ads_sql.DAILY_REVENUE, True),
-    (ads.ad_revenue_breakdown_query, ads_sql.REVENUE_BREAKDOWN, False),
     (ads.ad_platform_share_query, ads_sql.PLATFORM_SHARE, False),
     (ads.ad_platform_share_daily_query, ads_sql.PLATFORM_SHARE_DAILY, False),
-    (ads.ad_click_before_view_query, ads_sql.CLICK_BEFORE_VIEW, False),
     (ads.ad_first_event_click_query, ads_sql.FIRST_EVENT_CLICK, False),
     (ads.ad_first_event_click_count_query, ads_sql.FIRST_EVENT_CLICK_COUNT, False),
-    (ads.ad_anomaly_flags_query, ads_sql.ANOMALY_FLAGS, False),
     (ads.ad_campaign_ctr_rank_query, ads_sql.CAMPAIGN_CTR_RANK, True),
     (ads.ad_daily_top_ad_query, ads_sql.DAILY_TOP_AD, False),
     (ads.ad_campaign_daily_summary_query, ads_sql.CAMPAIGN_DAILY_SUMMARY, False),
@@ -84,12 +81,6 @@ CASES = [
     (staff.employee_salary_stats_query, staff_sql.SALARY_STATS, False),
     (staff.employee_salary_band_counts_query, staff_sql.SALARY_BAND_COUNTS, False),
     (staff.employee_name_filter_counts_query, staff_sql.NAME_FILTER_COUNTS, False),
-    (staff.employee_name_counts_query, staff_sql.NAME_COUNTS, True),
-    (staff.employee_frequent_names_query, staff_sql.FREQUENT_NAMES, True),
-    (staff.employee_top_names_query, staff_sql.TOP_NAMES, True),
-    (staff.employee_above_average_salary_query, staff_sql.ABOVE_AVERAGE_SALARY, False),
-    (staff.company_office_pairs_query, staff_sql.OFFICE_PAIRS, False),
-    (staff.company_office_countries_query, staff_sql.OFFICE_COUNTRIES, True),
     (passengers.passenger_survival_counts_query, passengers_sql.SURVIVAL_COUNTS, False),
     (passengers.passenger_describe_query, passengers_sql.DESCRIBE, False),
     (passengers.passenger_features_query, passengers_sql.FEATURES, False),

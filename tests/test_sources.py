@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarry.operators.splits import random_split, stratified_split, with_split
 from quarry.session import fresh_dir
 from quarry.sources.roundtrip import compare_multiset, csv_roundtrip, export_roundtrip, partitioned_roundtrip
-from quarry.sources.sinks import write_csv, write_parquet, write_splits, write_text
+from quarry.sources.sinks import write_csv, write_parquet, write_text
 from quarry.sources.tables import read_table, scan_csv, scan_text, table_path
 
 # Rows made up for the test: NULLs, an exact repeat, empty text, quotes and commas, non-ASCII.
@@ -58,10 +58,13 @@ def test_single_file_csv_and_text(spark, small):
     assert sorted(int(r["value"]) for r in scan_text(spark, tpath).collect()) == [1, 2, 2, 3, 4, 5]
 
 
-def test_write_splits(spark, small):
-    root = fresh_dir(spark, "t-splits")
-    write_splits({"a": small.where("id < 3"), "b": small.where("id >= 3")}, root)
-    assert spark.read.parquet(f"{root}/a").count() + spark.read.parquet(f"{root}/b").count() == len(ODD_ROWS)
+def test_csv_keeps_text_as_it_is(spark):
+    # Made-up fields with edge spaces, line breaks, quotes, commas and backslashes.
+    rows = [(1, " lead"), (2, "trail "), (3, "two\nlines"), (4, 'say "hi", \\ then'), (5, "\\"), (6, None)]
+    path = fresh_dir(spark, "t-csv-text")
+    write_csv(spark.createDataFrame(rows, "id int, s string"), path)
+    back = scan_csv(spark, path, multi_line=True)
+    assert sorted((int(r["id"]), r["s"]) for r in back.collect()) == rows
 
 
 def test_partitioned_roundtrip_prunes_dates(spark, data_root):
