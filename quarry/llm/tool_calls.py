@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -110,15 +113,56 @@ def _examined(calls: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     )
 
 
-def dependency_depths(needs: DataFrame) -> DataFrame:
+def _levels(edges: list[tuple[str, str]]) -> dict[str, int | None]:
+    """Topological level of each call of one conversation; null on cycles and behind them."""
+    users: dict[str, list[str]] = {}
+    unmet = Counter()
+    for call, needed in set(edges):
+        users.setdefault(needed, []).append(call)
+        unmet[call] += 1
+    depths: dict[str, int | None] = dict.fromkeys(unmet)
+    done, depth = [needed for needed in users if needed not in unmet], 0
+    while done:
+        depth += 1
+        met = []
+        for needed in done:
+            for call in users.get(needed, ()):
+                unmet[call] -= 1
+                if not unmet[call]:
+                    depths[call] = depth
+                    met.append(call)
+        done = met
+    return depths
+
+
+def _levels_by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(batch.column(n).to_pylist() for n in ("conversation", "call_id", "needed"))))
+    for conversation, edges in groupby(rows, key=itemgetter(0)):
+        depths = _levels([edge[1:] for edge in edges])
+        columns = [pa.array([conversation] * len(depths)), pa.array(list(depths), pa.string()), pa.array(list(depths.values()), pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, ["conversation", "call_id", "depth"])
+
+
+def dependency_depths(needs: DataFrame, most_edges: int = 200_000) -> DataFrame:
     """Topological level of every call that needs others.
 
     ``needs`` has ``conversation``, ``call_id`` and ``needed``, one row per
-    dependency between existing calls.  Each pass takes away the calls whose
-    needs are all met, so there are as many passes as the longest chain has
-    links.  ``depth`` is 1 for calls that need only calls without needs, and so
-    on; it is null for calls on a cycle and those that need one.
+    dependency between existing calls.  ``depth`` is 1 for calls that need only
+    calls without needs, and so on; it is null for calls on a cycle and those
+    that need one.  Conversations with at most ``most_edges`` dependencies are
+    ordered in one task each; larger ones in passes over all tasks, as many as
+    their longest chain has links.
     """
+    needs = stored(needs, "needs")
+    counts = needs.groupBy("conversation").count()
+    large = stored(counts.where(F.col("count") > most_edges).select("conversation"), "large")
+    small = needs.join(large, "conversation", "left_anti").repartition("conversation").sortWithinPartitions("conversation")
+    found = small.mapInArrow(_levels_by_conversation, "conversation long, call_id string, depth int")
+    return found if large.isEmpty() else found.unionByName(_depths_in_passes(needs.join(large, "conversation", "left_semi")))
+
+
+def _depths_in_passes(needs: DataFrame) -> DataFrame:
+    """The same for conversations of any size: each pass takes away the calls whose needs are all met."""
     pending = stored(needs.distinct(), "needs")
     left, depth, levels = pending.count(), 0, None
     while left:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.llm.archives import member, write_archives
 from quarry.llm.hash_tree import Place, assign_shards, even_tree, shard_of
 from quarry.llm.legacy_archive import capture_index, convert_archives, digest, read_arc, read_warc
-from quarry.llm.tool_calls import canonical_json, linked_calls, schema_errors
+from quarry.llm.tool_calls import canonical_json, dependency_depths, linked_calls, schema_errors
 from quarry.session import fresh_dir
 
 
@@ -116,3 +116,12 @@ def test_calls_are_linked_and_ordered(spark):
     assert "refers to an unknown call" in rows[2, "z"].errors and "arguments: not JSON" in rows[2, "q"].errors
     assert rows[4, "lost"].errors == ["result without a call"] and not rows[2, "r"].valid
     assert got.where("false").count() == 0
+
+
+def test_depths_do_not_depend_on_the_conversation_s_size(spark):
+    edges = [(1, f"c{i + 1}", f"c{i}") for i in range(4)] + [(1, "c4", "c0"), (1, "c4", "c0"), (2, "x", "y"), (2, "y", "x"), (2, "z", "x"), (2, "w", "v")]
+    needs = spark.createDataFrame(edges, "conversation long, call_id string, needed string")
+    want = {(1, f"c{i}"): i for i in range(1, 5)} | {(2, "x"): None, (2, "y"): None, (2, "z"): None, (2, "w"): 1}
+    for most_edges in (100, 5, 0):
+        rows = dependency_depths(needs, most_edges).collect()
+        assert len(rows) == len(want) and {(r.conversation, r.call_id): r.depth for r in rows} == want
