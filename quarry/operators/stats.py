@@ -54,8 +54,13 @@ def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     return pairs.agg(corr.alias("corr"), cov.alias("cov"))
 
 
-def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float, name: str) -> DataFrame:
-    """Linearly interpolated quantile ``p`` of ``value`` per group, exact at any group size.
+def exact_quantile(
+    df: DataFrame, keys: Sequence[str], value: str, p: float, name: str, interpolate: bool = True
+) -> DataFrame:
+    """Quantile ``p`` of ``value`` per group, exact at any group size.
+
+    It is interpolated linearly between two values, or, without ``interpolate``,
+    the smallest value that at least a share ``p`` of the group does not exceed.
 
     A quantile sketch first brackets the wanted rank.  Values below the bracket
     are only counted, and the rank is then found among the few values inside,
@@ -68,9 +73,11 @@ def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float, nam
     marks = F.percentile_approx("value", [0.0, max(0.0, p - 0.002), min(1.0, p + 0.002), 1.0], 10000)
     sizes = rows.groupBy("group").agg(F.count("*").alias("n"), marks.alias("marks"))
     small = F.col("n") <= 2000
+    # Rounding keeps a product such as 0.07 * 100 from landing just above a whole number.
+    rank = (F.col("n") - 1) * p if interpolate else F.greatest(F.ceil(F.round(F.col("n") * p, 6)) - 1, F.lit(0))
     brackets = sizes.select(
         F.col("group").alias("own"),
-        ((F.col("n") - 1) * p).alias("rank"),
+        rank.alias("rank"),
         F.when(small, F.col("marks")[0]).otherwise(F.col("marks")[1]).alias("low"),
         F.when(small, F.col("marks")[3]).otherwise(F.col("marks")[2]).alias("high"),
     )

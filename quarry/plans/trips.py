@@ -13,7 +13,9 @@ however skewed the trip counts are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import DEFAULT_TZ, first_word, local_date, local_hour
@@ -179,6 +181,42 @@ def normalised_car_models(trips: DataFrame, cars: DataFrame) -> DataFrame:
     )
 
 
+def shifts(trips: DataFrame, gap: dt.timedelta = dt.timedelta(hours=4)) -> DataFrame:
+    """Working shifts of each taxi, with trips, driving time and takings.
+
+    A shift ends when no trip starts within ``gap`` after the latest end so
+    far.  A trip without an end, or with one before its start, ends where it
+    starts.  Trips without a taxi are left out.  A taxi's trips are folded to
+    one row per start before they are put in order.
+    """
+    start = F.col("trip_start_timestamp")
+    starts = (
+        trips.where(F.col("taxi_id").isNotNull())
+        .groupBy("taxi_id", start.alias("start"))
+        .agg(
+            F.max(F.greatest(start, "trip_end_timestamp")).alias("end"),
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("trip_seconds").alias("seconds"),
+            F.sum("trip_total").alias("total"),
+        )
+    )
+    in_order = Window.partitionBy("taxi_id").orderBy("start")
+    free_since = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        starts.withColumn("begins", F.coalesce(F.col("start") > free_since + F.lit(gap), F.lit(True)))
+        .withColumn("shift", F.sum(F.col("begins").cast("int")).over(in_order))
+        .groupBy("taxi_id", "shift")
+        .agg(
+            F.min("start").alias("shift_start"),
+            F.max("end").alias("shift_end"),
+            F.sum("trips").alias("trips"),
+            F.coalesce(F.sum("seconds"), F.lit(0)).alias("driving_seconds"),
+            F.sum("total").alias("takings"),
+        )
+        .drop("shift")
+    )
+
+
 def make_share(trips: DataFrame, cars: DataFrame) -> DataFrame:
     per_make = (
         _trips_per_car_row(trips, cars)
@@ -279,3 +317,7 @@ def trip_car_model_normalised_query(spark: SparkSession, data_dir: str) -> DataF
 
 def trip_make_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_share(_trips(spark, data_dir), _cars(spark, data_dir))
+
+
+def taxi_shifts_query(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(hours=4)) -> DataFrame:
+    return shifts(_trips(spark, data_dir), gap)

@@ -126,3 +126,21 @@ select lower(trim(c.car_model)) as model, count(*) as trips, count(distinct c.ca
 from taxi_trips t join taxi_cars c on t.taxi_id = c.taxi_id
 group by 1
 """
+
+SHIFTS = """
+with trips as (
+    select taxi_id, trip_start_timestamp as s, greatest(trip_start_timestamp, trip_end_timestamp) as e,
+           trip_seconds, trip_total
+    from taxi_trips where taxi_id is not null),
+marked as (
+    select *, max(e) over (partition by taxi_id order by s
+                           range between unbounded preceding and interval 1 microsecond preceding) as free_since
+    from trips),
+numbered as (
+    select *, count(distinct case when free_since is null or s > free_since + interval 4 hour then s end)
+              over (partition by taxi_id order by s) as shift
+    from marked)
+select taxi_id, min(s) as shift_start, max(e) as shift_end, count(*) as trips,
+       coalesce(sum(trip_seconds), 0)::bigint as driving_seconds, sum(trip_total) as takings
+from numbered group by taxi_id, shift
+"""

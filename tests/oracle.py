@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = [
     "ad_events",
+    "ad_arrivals",
     "taxi_trips",
     "taxi_cars",
     "passengers",

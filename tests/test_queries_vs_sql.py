@@ -11,6 +11,8 @@ from quarry.jobs import ad_feature_job, word_count_job
 from quarry.plans import (
     ad_features,
     ad_features_sql,
+    ad_tables,
+    ad_tables_sql,
     ads,
     ads_sql,
     exports,
@@ -85,6 +87,11 @@ CASES = [
     (passengers.passenger_describe_query, passengers_sql.DESCRIBE, False),
     (passengers.passenger_features_query, passengers_sql.FEATURES, False),
     (passengers.passenger_category_index_query, passengers_sql.CATEGORY_INDEX, False),
+    (ad_tables.ad_attribute_history_query, ad_tables_sql.ATTRIBUTE_HISTORY, False),
+    (ad_tables.ad_dashboard_cube_query, ad_tables_sql.DASHBOARD_CUBE, False),
+    (ad_tables.ad_arrival_lateness_query, ad_tables_sql.ARRIVAL_LATENESS, False),
+    (trips.taxi_shifts_query, trips_sql.SHIFTS, False),
+    (text.text_search_index_query, text_sql.SEARCH_INDEX, False),
     (text.word_count_query, text_sql.WORD_COUNT, False),
     (word_count_job.word_count_job_query, text_sql.WORD_COUNT, False),
 ]
