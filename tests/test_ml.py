@@ -211,3 +211,17 @@ def test_categorical_slots_query_matches_written_train_split(spark, data_root):
     written = spark.read.parquet(f"{target}/train").where("ctr is not null")
     for feature in FEATURE_COLUMNS:
         assert got[feature] == written.select(feature).distinct().count()
+
+
+def test_images_are_decoded_once(spark, data_root):
+    files = read_table(spark, f"{data_root}/odd", "pet_images")
+    for df in (images.image_catalog(files), images.image_features(files)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert sum(line.count("decode_image(") for line in plan.splitlines() if "ArrowEvalPython" in line) == 1
+
+
+def test_other_image_formats_are_not_dropped_silently():
+    # Starts of a JPEG and a PNG file, made up for the test.
+    for content in (b"\xff\xd8\xff\xe0rest", b"\x89PNG\r\n\x1a\nrest"):
+        with pytest.raises(ValueError, match="scan_images"):
+            images.decode_file(content)
