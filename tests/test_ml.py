@@ -164,9 +164,13 @@ def test_bmp_decoding_drops_bad_files(spark):
 
 
 def test_image_classifier_counts(spark, data_root):
-    files = read_table(spark, f"{data_root}/odd", "pet_images")
+    stored = read_table(spark, f"{data_root}/odd", "pet_images").select("path", "content")
+    # Two damaged files, made up for the test.
+    damaged = spark.createDataFrame([("file:/x/cats/1.bmp", b"BM"), ("file:/x/dogs/2.bmp", None)], "path string, content binary")
+    files = stored.unionByName(damaged)
     row = images.image_classifier(files).first()
     decodable = images.image_catalog(files).count()
+    assert row["dropped"] >= 2
     assert row["train_images"] + row["test_images"] == decodable
     assert row["dropped"] == files.count() - decodable
     assert 0.0 <= row["accuracy"] <= 1.0
