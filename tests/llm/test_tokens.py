@@ -1,5 +1,6 @@
 """Token counts against the library, and lossless encoding with merge-dropout."""
 
+import numpy as np
 import sentencepiece
 
 from quarry.llm.merge_dropout import DropoutEncoder, decode_documents, encode_documents
@@ -53,3 +54,13 @@ def test_dropout_varies_and_loses_nothing(spark, model):
     ways = {tuple(encoder.encode([" international understanding"], [key])[0].tolist()) for key in range(20)}
     assert len(ways) > 2
     assert encode_documents(docs.where("false"), model).count() == 0
+
+
+def test_every_occurrence_is_drawn_anew(model):
+    encoder = DropoutEncoder(read_model(model), 0.3, 7)
+    ids, counts = encoder.encode([" international understanding"] * 2000, list(range(2000)))
+    assert len({tuple(way.tolist()) for way in np.split(ids, np.cumsum(counts)[:-1])}) > 100
+    # " a" has one possible merge, which three of ten places skip, within a text and across texts.
+    _, within = encoder.encode([" ".join("a" * 2000)], [1])
+    _, across = encoder.encode(["a"] * 2000, list(range(2000)))
+    assert 2500 < within[0] < 2700 and 2500 < across.sum() < 2700
