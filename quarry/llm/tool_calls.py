@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.llm.stored import stored
 
 REFERENCE = "$result"
+REPEATED = "identifier used twice"
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
 
@@ -185,17 +186,20 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Map
     ``calls`` has ``conversation``, ``turn``, ``call_id``, ``name`` and
     ``arguments`` (JSON text; null counts as no arguments), ``results`` has
     ``conversation``, ``turn``, ``call_id`` and ``content``.  An identifier
-    belongs to one conversation; of rows that repeat it there, the earliest
-    turn counts.  Rows without conversation or identifier cannot be linked and
-    are left out.
+    belongs to one conversation; of calls or results that repeat it there, the
+    earliest turn is linked.  Rows without conversation or identifier cannot be
+    linked and are left out.
 
     Returns one row per identifier: ``conversation``, ``call_id``, ``turn`` (of
     the call), ``depth``, ``name``, ``valid``, ``errors`` and ``json``, the
     exchange as canonical JSON.  Calls come after those whose results they
     refer to when sorted by conversation, depth and turn; a null depth marks a
     cycle.  ``errors`` names broken schema rules, references to unknown calls,
-    calls without a result and results without a call.
+    calls without a result and results without a call.  Each later call or
+    result that repeats an identifier has a row of its own with an error and a
+    null depth; only rows that are equal in all columns count once.
     """
+    key = ["conversation", "call_id"]
 
     def earliest(rows: DataFrame, *values: str) -> DataFrame:
         return (
@@ -205,12 +209,18 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Map
             .select("conversation", "call_id", "first.*")
         )
 
+    def later(rows: DataFrame, *values: str) -> DataFrame:
+        rows = rows.where("conversation is not null and call_id is not null").select(*key, "turn", *values)
+        content = F.xxhash64("turn", *(part for value in values for part in (F.col(value).isNull(), value)))
+        repeated = rows.groupBy(*key).agg(F.min(content).alias("low"), F.max(content).alias("high")).where("low != high")
+        several = rows.join(repeated.select(*key), key, "left_semi")
+        return several.subtract(earliest(several, *values))
+
     examined = stored(_examined(earliest(calls, "name", "arguments"), schemas), "calls")
     known = examined.select("conversation", F.col("call_id").alias("needed"))
     wanted = examined.select("conversation", "call_id", F.explode("needs").alias("needed"))
     depths = dependency_depths(wanted.join(known, ["conversation", "needed"], "left_semi"))
     unknown = wanted.join(known, ["conversation", "needed"], "left_anti").groupBy("conversation", "call_id").count()
-    key = ["conversation", "call_id"]
     placed = examined.join(depths.withColumn("chained", F.lit(True)), key, "left").join(
         unknown.withColumnRenamed("count", "unknown"), key, "left"
     )
@@ -234,6 +244,10 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Map
         "canonical",
         "content",
     )
+    more_calls = _examined(later(calls, "name", "arguments"), schemas).withColumn("errors", F.array_append("errors", F.lit(REPEATED)))
+    more_results = later(results, "content").drop("turn").withColumn("errors", F.array(F.lit(REPEATED)))
+    for more in (more_calls.drop("needs"), more_results):
+        rows = rows.unionByName(more, allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -99,6 +99,7 @@ def test_calls_are_linked_and_ordered(spark):
     need = lambda call: json.dumps({"of": {"$result": call}, "n": 1})
     calls = [
         (1, 5, "c", "f", need("b")), (1, 3, "b", "f", need("a")), (1, 1, "a", "f", '{"n": 1}'), (1, 9, "a", "f", '{"n": 2}'),
+        (1, 9, "a", "f", '{"n": 2}'), (1, 3, "b", "f", need("a")),
         (2, 1, "x", "f", need("y")), (2, 2, "y", "f", need("x")), (2, 3, "z", "f", need("gone")), (2, 4, "q", "g", "{"),
         (2, 5, "r", None, None), (None, 1, "n", "f", "{}"), (3, 1, None, "f", "{}"),
     ]
@@ -108,8 +109,14 @@ def test_calls_are_linked_and_ordered(spark):
         spark.createDataFrame(results, "conversation long, turn long, call_id string, content string"),
         {"f": SCHEMA},
     )
-    rows = {(r.conversation, r.call_id): r for r in got.collect()}
-    assert len(rows) == 9
+    found = got.collect()
+    repeated = [r for r in found if "identifier used twice" in r.errors]
+    assert sorted((r.conversation, r.call_id, r.turn or 0, r.depth, r.valid, r.json) for r in repeated) == [
+        (1, "a", 0, None, False, '{"arguments":null,"call_id":"a","content":"late","name":null}'),
+        (1, "a", 9, None, False, '{"arguments":{"n":2},"call_id":"a","content":null,"name":"f"}'),
+    ]
+    rows = {(r.conversation, r.call_id): r for r in found if r not in repeated}
+    assert len(rows) == 9 and len(found) == 11
     assert [rows[1, c].depth for c in "abc"] == [0, 1, 2] and all(rows[1, c].valid for c in "abc")
     assert rows[1, "a"].json == '{"arguments":{"n":1},"call_id":"a","content":"one","name":"f"}'
     assert rows[2, "x"].depth is None and "depends on itself" in rows[2, "y"].errors
