@@ -22,6 +22,8 @@ WORD_BYTES[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = list(b"abcdefghijklmnopqrstuvw
 TO_WORDS = bytes(int(byte) or 32 for byte in WORD_BYTES)
 POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
 BITMAP_BITS = 24
+# Items of at most so many shingles are looked up by every shingle, without signatures.
+SHORT = 8
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -54,7 +56,7 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """MinHash signatures of a block of test items, in partitions by shingle count.
+    """Short test items by their shingles, and MinHash signatures of the others in partitions by shingle count.
 
     A partition holds the items of at most ``width`` shingles that do not fit
     the next smaller one.  Documents are searched in windows of twice that
@@ -65,6 +67,7 @@ class ItemIndex:
     shingle_words: int
     items: list[tuple[int, frozenset[bytes]]]
     factors: np.ndarray
+    short: tuple[np.ndarray, np.ndarray]
     partitions: dict[int, tuple[np.ndarray, np.ndarray]]
     bitmap: np.ndarray
 
@@ -72,14 +75,23 @@ class ItemIndex:
     def build(cls, rows: list[tuple[int, bytes]], shingle_words: int, hashes: int) -> ItemIndex:
         factors = np.random.default_rng(7).integers(0, 1 << 63, hashes, np.uint64) * np.uint64(2) + np.uint64(1)
         items, found = [], {}
+        short_keys, short_owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for item_id, text in rows:
             values = shingle_hashes(text, shingle_words)
             if len(values):
-                width = max(8, 1 << (len(values) - 1).bit_length())
-                found.setdefault(width, []).append((len(items), (values[:, None] * factors).min(axis=0)))
+                if len(values) <= SHORT:
+                    short_keys.append(values)
+                    short_owners.append(np.full(len(values), len(items)))
+                else:
+                    width = 1 << (len(values) - 1).bit_length()
+                    found.setdefault(width, []).append((len(items), (values[:, None] * factors).min(axis=0)))
                 words = words_of(text)
                 items.append((item_id, frozenset(_shingles(words, shingle_words))))
         bitmap = np.zeros(1 << BITMAP_BITS, bool)
+        keys = np.concatenate(short_keys)
+        order = np.argsort(keys, kind="stable")
+        short = keys[order], np.concatenate(short_owners)[order]
+        bitmap[keys >> np.uint64(64 - BITMAP_BITS)] = True
         partitions = {}
         for width, entries in sorted(found.items()):
             # The number of the hash function is folded in, so that minimums of different functions do not meet.
@@ -88,27 +100,30 @@ class ItemIndex:
             order = np.argsort(keys, kind="stable")
             partitions[width] = keys[order], owners[order]
             bitmap[keys >> np.uint64(64 - BITMAP_BITS)] = True
-        return cls(shingle_words, items, factors, partitions, bitmap)
+        return cls(shingle_words, items, factors, short, partitions, bitmap)
+
+    def _owners(self, hashes: np.ndarray, entries: tuple[np.ndarray, np.ndarray]) -> set[int]:
+        """Indexes of the items that have one of ``hashes`` among the sorted ``entries``."""
+        seen, (keys, owners) = np.unique(hashes[self.bitmap[hashes >> np.uint64(64 - BITMAP_BITS)]]), entries
+        found: set[int] = set()
+        for low, high in zip(np.searchsorted(keys, seen), np.searchsorted(keys, seen, "right")):
+            found.update(owners[low:high].tolist())
+        return found
 
     def candidates(self, text: bytes) -> set[int]:
-        """Indexes of the items that share a minimum with some window of ``text``."""
+        """Indexes of the short items that share a shingle with ``text``, and of others that share a minimum with a window."""
         values = shingle_hashes(text, self.shingle_words)
+        found = self._owners(values, self.short) if len(self.short[0]) else set()
         if not len(values) or not self.partitions:
-            return set()
+            return found
         width = min(self.partitions)
         starts = np.arange(0, len(values), width)
         blocks = np.stack([np.minimum.reduceat(values * factor, starts) for factor in self.factors], axis=1)
         blocks += np.arange(len(self.factors), dtype=np.uint64)
-        found: set[int] = set()
         while True:
             if width in self.partitions:
                 windows = np.minimum(blocks[:-1], blocks[1:]) if len(blocks) > 1 else blocks
-                seen = windows[self.bitmap[windows >> np.uint64(64 - BITMAP_BITS)]]
-                if len(seen):
-                    keys, owners = self.partitions[width]
-                    seen = np.unique(seen)
-                    for low, high in zip(np.searchsorted(keys, seen), np.searchsorted(keys, seen, "right")):
-                        found.update(owners[low:high].tolist())
+                found |= self._owners(windows, self.partitions[width])
             if width >= max(self.partitions):
                 return found
             width *= 2
@@ -116,7 +131,7 @@ class ItemIndex:
 
     def matches(self, text: bytes, min_containment: float) -> Iterator[tuple[int, float]]:
         """Items of whose distinct shingles ``text`` holds at least the share ``min_containment``."""
-        overlap = 16 * max(self.partitions, default=1) * self.shingle_words
+        overlap = 16 * max(self.partitions, default=SHORT) * self.shingle_words
         found, before = set(), b""
         for part in slices(text):
             found |= self.candidates(before + part)
@@ -156,9 +171,10 @@ def benchmark_matches(
 
     Containment is the share of an item's distinct word shingles that occur in
     the document, compared as text; case and punctuation do not count.
-    Candidates come from MinHash signatures: an item inside a document shares
-    none of 48 minimums with the windows around it in fewer than one case in
-    ten thousand.
+    Items of at most eight shingles are compared with every document that has
+    one of these, so none is missed.  For longer ones candidates come from
+    MinHash signatures: an item inside a document shares none of 48 minimums
+    with the windows around it in fewer than one case in ten thousand.
 
     Null and empty texts, null ids and items with fewer words than a shingle
     match nothing.  The test items are taken in blocks of at most about

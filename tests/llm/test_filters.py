@@ -3,7 +3,7 @@
 import random
 import zlib
 
-from quarry.llm.decontamination import benchmark_matches, drop_contaminated
+from quarry.llm.decontamination import ItemIndex, benchmark_matches, drop_contaminated
 from quarry.llm.host_reputation import Rule, filter_urls, registered_domain
 from quarry.llm.toxicity import drop_toxic, fit_toxicity, toxicity_scores
 
@@ -43,6 +43,14 @@ def test_items_are_found_in_long_documents(spark):
     assert benchmark_matches(frame, benchmark.where("false")).count() == benchmark_matches(frame.where("false"), benchmark).count() == 0
 
 
+def test_no_very_short_item_is_missed():
+    random_ = random.Random(8)
+    prose = lambda n: " ".join(random_.choices([f"w{i}" for i in range(3000)], k=n))
+    items = [(i, prose(5 + i % 8).encode()) for i in range(2000)]
+    text = b" ".join(prose(40).encode() + b" " + item for _, item in items)
+    assert {item for item, _ in ItemIndex.build(items, 5, 48).matches(text, 0.8)} == set(range(2000))
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     # Made-up insults; half of them only offend together with a group, which a sum of weights cannot express.
     random_ = random.Random(6)
