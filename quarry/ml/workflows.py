@@ -27,7 +27,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from quarry.ml import models
+from quarry.ml import model_store, models
 from quarry.operators.splits import with_split
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
@@ -225,8 +225,8 @@ def passenger_classifiers(
     """Accuracy and error of four survival classifiers on one 80/20 split.
 
     Filling and indexing are fitted on the training rows only.  With
-    ``model_root`` every fitted pipeline is saved to ``model_root/<model>``;
-    saving fails if that path already exists.
+    ``model_root`` every fitted pipeline is published to the store
+    ``model_root/<model>``, where it takes the place of an earlier one.
     """
     tagged = with_split(passengers, "PassengerId", train=0.8)
     # The training rows feed the age fill and four concurrent fits; keep them cached meanwhile.
@@ -245,7 +245,7 @@ def passenger_classifiers(
         name, clf = item
         model = passenger_pipeline(age_fill, clf).fit(train)
         if model_root is not None:
-            model.write().save(f"{model_root.rstrip('/')}/{name}")
+            model_store.publish(passengers.sparkSession, model, f"{model_root.rstrip('/')}/{name}")
         acc = models.classification_metrics(model.transform(test)).first()["accuracy"]
         return name, acc, None if acc is None else 1.0 - acc
 

@@ -43,3 +43,16 @@ select date, count(*) as events, count(lag) as late_events, avg(lag) as mean_lag
        quantile_disc(lag, 0.99) as p99_lag
 from lags group by date
 """
+
+DAILY_REPORT = """
+with events as (
+    select date, time, event, platform, ad_id, client_union_id, campaign_union_id, ad_cost_type, ad_cost, has_video,
+           target_audience_count, min(received_at)::date as run_date
+    from ad_arrivals group by all)
+select date, count(*) as events, count(*) filter (where event = 'view') as views,
+       count(*) filter (where event = 'click') as clicks,
+       sum(case when event = 'view' and ad_cost_type = 'CPM' then ad_cost / 1000
+                when event = 'click' and ad_cost_type = 'CPC' then ad_cost else 0 end) as revenue,
+       count(distinct run_date) as runs, max(run_date) as last_run
+from events group by date
+"""

@@ -7,8 +7,11 @@ from quarry.jobs import (
     ad_ctr_scoring_job,
     ad_ctr_training_job,
     ad_feature_job,
+    ad_report_job,
     ad_stream_job,
+    image_sets_job,
     passenger_cleaning_job,
+    passenger_survival_job,
     word_count_job,
 )
 from quarry.plans.passengers import CLEANED_SCHEMA
@@ -24,6 +27,9 @@ from quarry.sources.tables import read_table, table_path
         (ad_feature_job, ["a", "b", "c"]),
         (passenger_cleaning_job, []),
         (word_count_job, ["x"]),
+        (ad_report_job, ["a", "2021-03-01"]),
+        (image_sets_job, ["a", "b"]),
+        (passenger_survival_job, ["score", "a", "b"]),
         (ad_ctr_training_job, ["a", "b"]),
         (ad_ctr_scoring_job, ["a"]),
         (ad_stream_job, ["daily_activity", "a", "b"]),

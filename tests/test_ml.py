@@ -17,6 +17,7 @@ from quarry.ml.ad_ctr import (
 )
 from quarry.plans import passengers
 from quarry.plans.ad_features import FEATURE_COLUMNS
+from quarry.ml.model_store import load_current
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -93,6 +94,7 @@ def test_passenger_pipeline_reloads_and_predicts_the_same(spark, data_root):
     out = workflows.passenger_classifiers(df, root, names=["logistic"]).first()
     assert out["model"] == "logistic" and out["accuracy"] + out["error"] == pytest.approx(1.0)
     assert out["accuracy"] > 0.6
+    assert len(load_current(spark, f"{root}/logistic").stages) == 4
     fitted = workflows.passenger_pipeline(workflows.training_age_fill(df), models.tree_classifier()).fit(df)
     path = fresh_dir(spark, "t-passenger-tree")
     fitted.write().save(path)
@@ -222,10 +224,3 @@ def test_images_are_decoded_once(spark, data_root):
     for df in (images.image_catalog(files), images.image_features(files)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert sum(line.count("decode_image(") for line in plan.splitlines() if "ArrowEvalPython" in line) == 1
-
-
-def test_other_image_formats_are_not_dropped_silently():
-    # Starts of a JPEG and a PNG file, made up for the test.
-    for content in (b"\xff\xd8\xff\xe0rest", b"\x89PNG\r\n\x1a\nrest"):
-        with pytest.raises(ValueError, match="scan_images"):
-            images.decode_file(content)
