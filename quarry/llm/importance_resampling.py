@@ -41,15 +41,6 @@ def ngram_hashes(text: bytes | None, longest: int = 3) -> Iterator[tuple[int, li
         carried = words[max(0, len(words) - longest + 1) :]
 
 
-def _buckets(text: bytes | None, buckets: int, longest: int) -> tuple[int, Counter]:
-    """Number of words, and how often each bucket occurs among the text's n-grams."""
-    words, counts = 0, Counter()
-    for more, hashes in ngram_hashes(text, longest):
-        words += more
-        counts.update((np.array(hashes, np.int64) % buckets).tolist())
-    return words, counts
-
-
 def bucket_counts(texts: DataFrame, text_col: str, buckets: int, longest: int) -> DataFrame:
     """``bucket`` and ``count`` of all n-grams; each task sends one row per bucket."""
 
@@ -57,7 +48,8 @@ def bucket_counts(texts: DataFrame, text_col: str, buckets: int, longest: int) -
         total: Counter = Counter()
         for batch in portions(batches, "text"):
             for text in batch.column("text"):
-                total.update(_buckets(text.as_py(), buckets, longest)[1])
+                for _, hashes in ngram_hashes(text.as_py(), longest):
+                    total.update((np.array(hashes, np.int64) % buckets).tolist())
         yield pa.RecordBatch.from_pydict({"bucket": pa.array(total.keys(), pa.int32()), "count": pa.array(total.values(), pa.int64())})
 
     rows = texts.select(F.col(text_col).cast("binary").alias("text"))
@@ -82,12 +74,17 @@ def bucket_gains(docs: DataFrame, target: DataFrame, text_col: str, buckets: int
 def importance_weights(docs: DataFrame, gains: list[int], id_col: str, text_col: str, longest: int) -> DataFrame:
     """``id``, ``n_words``, ``n_features`` (n-grams) and ``weight`` (their summed gains) of every row."""
 
+    def measured(text: bytes | None, table: np.ndarray) -> tuple[int, int, int]:
+        words = features = weight = 0
+        for more, hashes in ngram_hashes(text, longest):
+            words, features = words + more, features + len(hashes)
+            weight += int(table[np.array(hashes, np.int64) % len(table)].sum())
+        return words, features, weight
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.array(gains, np.int64)
         for batch in portions(batches, "text"):
-            found = []
-            for text in batch.column("text"):
-                words, counts = _buckets(text.as_py(), len(gains), longest)
-                found.append((words, counts.total(), sum(gains[bucket] * count for bucket, count in counts.items())))
+            found = [measured(text.as_py(), table) for text in batch.column("text")]
             columns = [batch.column("id"), *(pa.array(column, pa.int64()) for column in zip(*found))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_features", "weight"])
 
