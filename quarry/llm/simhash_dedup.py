@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components, join_roots
@@ -88,14 +87,14 @@ class _Trie:
 
 
 def close_pairs(
-    left: np.ndarray, right: np.ndarray, max_bits: int, same: bool, limit: int = 1 << 19
+    left: np.ndarray, right: np.ndarray, max_bits: int, same: bool, limit: int = 1 << 19, equal_bits: int = 0
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of fingerprints that differ in at most ``max_bits`` bits.
 
     Both arrays are sorted and distinct.  Two binary tries are walked together
     from their roots: each pair of nodes carries the number of bits in which
     its prefixes differ, and a pair is dropped as soon as that exceeds
-    ``max_bits``.  With ``same`` the arrays are one set and each pair comes
+    ``max_bits``, or if it lies in the first ``equal_bits``.  With ``same`` the arrays are one set and each pair comes
     once.  At most ``limit`` node pairs are expanded at a time.
     """
     if not len(left) or not len(right):
@@ -113,7 +112,8 @@ def close_pairs(
         single = (a1 - a0 == 1) & (b1 - b0 == 1)
         if single.any():
             i, j = a0[single], b0[single]
-            near = np.bitwise_count(left[i] ^ right[j]) <= max_bits
+            apart = left[i] ^ right[j]
+            near = (np.bitwise_count(apart) <= max_bits) & (apart <= np.uint64((1 << BITS - equal_bits) - 1))
             if same:
                 near &= i < j
             if near.any():
@@ -126,68 +126,83 @@ def close_pairs(
         itself = (a0 == b0) & (a1 == b1) if same else np.zeros(len(a0), bool)
         children = []
         for x0, x1, y0, y1, more in ((a0, am, b0, bm, 0), (am, a1, bm, b1, 0), (a0, am, bm, b1, 1), (am, a1, b0, bm, 1)):
-            keep = (x0 < x1) & (y0 < y1) & (bits + more <= max_bits)
+            keep = (x0 < x1) & (y0 < y1) & (bits + more <= (max_bits if depth >= equal_bits else 0))
             if more and x0 is am:
                 keep &= ~itself
             children.append((x0[keep], x1[keep], y0[keep], y1[keep], bits[keep] + np.int8(more)))
         stack.append((depth + 1, *(np.concatenate(parts) for parts in zip(*children))))
 
 
-def _link_parts(max_bits: int):
-    """For one pair of trie parts: each linked fingerprint with the smallest one it is connected to there."""
+def _turned(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Fingerprints with their first ``bits`` moved to the end."""
+    return keys << np.uint64(bits) | keys >> np.uint64(BITS - bits) if bits % BITS else keys
+
+
+def _link_group(max_bits: int, width: int):
+    """In one group: each linked fingerprint with the smallest one it is connected to there."""
 
     def run(table: pa.Table) -> pa.Table:
-        keys = table.column("fingerprint").to_numpy().astype(np.int64).view(np.uint64)
+        shift = table.column("block")[0].as_py() * width
+        keys = _turned(table.column("fingerprint").to_numpy().astype(np.int64).view(np.uint64), shift)
         side = table.column("side").to_numpy()
         same = bool((side == 2).all())
         left = np.sort(keys[side != 1])
         right = left if same else np.sort(keys[side == 1])
-        nodes, shift = (left, 0) if same else (np.concatenate([left, right]), len(left))
+        nodes, offset = (left, 0) if same else (np.concatenate([left, right]), len(left))
         roots = np.arange(len(nodes))
-        for i, j in close_pairs(left, right, max_bits, same):
-            roots = join_roots(roots, i.astype(np.int64), j.astype(np.int64) + shift)
+        for i, j in close_pairs(left, right, max_bits, same, equal_bits=width):
+            roots = join_roots(roots, i.astype(np.int64), j.astype(np.int64) + offset)
         linked = np.flatnonzero(roots != np.arange(len(nodes)))
-        return pa.table({"a": nodes[linked].view(np.int64), "b": nodes[roots[linked]].view(np.int64)})
+        nodes = _turned(nodes, BITS - shift).view(np.int64)
+        return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
 
     return run
 
 
-def close_fingerprints(distinct: DataFrame, max_bits: int = 3, part_size: int = 1 << 15) -> DataFrame:
+def _bits_from(name: str, start: int, count: int) -> Column:
+    """``count`` bits of a long column from bit ``start`` (0 is the highest)."""
+    return F.shiftrightunsigned(F.shiftleft(name, start), BITS - count) if count else F.lit(0).cast("long")
+
+
+def close_fingerprints(distinct: DataFrame, max_bits: int = 3, group_size: int = 1 << 15) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_bits`` bits of each other.
 
-    ``distinct`` has one long column ``fingerprint`` without repeats.  The top
-    levels of the trie spread the work: fingerprints are parted by their first
-    bits so that a part holds about ``part_size``, and only parts whose
-    prefixes differ in at most ``max_bits`` bits meet.  A part that is larger,
-    because many fingerprints begin alike, is cut into chunks, and every two
-    chunks meet in a task of their own.
+    ``distinct`` has one long column ``fingerprint`` without repeats.  Of
+    ``max_bits + 1`` blocks of bits, two linked fingerprints share at least one
+    whole block.  So each fingerprint is sent once for every block, to the group
+    that begins with the same bits when that block is moved to the front, and a
+    trie is walked in each group for pairs with that block in common.  A group
+    holds about ``group_size``; one that is larger, because many fingerprints
+    are alike there, is cut into chunks, and every two chunks meet in a task of
+    their own.
     """
-    depth = max(4, math.ceil(math.log2(max(1, distinct.count()) / part_size)))
-    prefix = F.shiftrightunsigned("fingerprint", BITS - depth)
-    sizes = stored(
-        distinct.groupBy(prefix.alias("prefix")).agg(F.ceil(F.count("*") / F.lit(part_size)).cast("int").alias("chunks")),
-        "prefixes",
+    width = BITS // (max_bits + 1)
+    depth = min(width, max(0, math.ceil(math.log2(max(1, distinct.count()) / group_size))))
+    prefixes = F.array(
+        *[
+            F.struct(F.lit(block).alias("block"), _bits_from("fingerprint", block * width, depth).alias("prefix"))
+            for block in range(max_bits + 1)
+        ]
     )
-    changes = [sum(1 << bit for bit in bits) for n in range(max_bits + 1) for bits in combinations(range(depth), n)]
-    nearby = F.array(*[F.lit(change).cast("long") for change in changes])
-    own = (
-        distinct.withColumn("prefix", prefix)
-        .join(sizes, "prefix")
-        .select("fingerprint", "prefix", F.pmod(F.xxhash64("fingerprint"), F.col("chunks")).cast("int").alias("chunk"))
+    rows = distinct.select("fingerprint", F.inline(prefixes))
+    key = ["block", "prefix"]
+    crowded = stored(
+        rows.groupBy(*key).count().where(F.col("count") > group_size).select(*key, F.ceil(F.col("count") / group_size).cast("int").alias("chunks")),
+        "crowded",
     )
-    meets = (
-        own.select("*", F.explode(F.transform(nearby, lambda x: x.bitwiseXOR(F.col("prefix")))).alias("other"))
-        .join(sizes.withColumnRenamed("prefix", "other"), "other")
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other_chunk"))
+    chunked = (
+        rows.join(crowded, key, "left")
+        .withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+        .withColumn("chunk", F.pmod(F.xxhash64("fingerprint"), F.col("chunks")).cast("int"))
     )
-    here, there = F.struct("prefix", "chunk"), F.struct(F.col("other").alias("prefix"), F.col("other_chunk").alias("chunk"))
-    pairs = meets.select(
+    pairs = chunked.select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
+        *key,
         "fingerprint",
-        F.least(here, there).alias("low"),
-        F.greatest(here, there).alias("high"),
-        F.when(here == there, 2).when(here < there, 0).otherwise(1).alias("side"),
+        F.least("chunk", "other").alias("low"),
+        F.greatest("chunk", "other").alias("high"),
+        F.when(F.col("chunk") == F.col("other"), 2).when(F.col("chunk") < F.col("other"), 0).otherwise(1).alias("side"),
     )
-    return pairs.groupBy("low", "high").applyInArrow(_link_parts(max_bits), "a long, b long")
+    return pairs.groupBy(*key, "low", "high").applyInArrow(_link_group(max_bits, width), "a long, b long")
 
 
 def near_duplicates(
