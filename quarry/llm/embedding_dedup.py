@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,8 @@ from quarry.llm.components import connected_components, join_roots
 from quarry.llm.stored import stored
 from quarry.sources.tables import read_table
 
+WIDEST = 0.8  # no cap has a larger cosine at its edge
+
 
 @dataclass(frozen=True)
 class CapFilters:
@@ -40,18 +41,21 @@ class CapFilters:
     def for_size(cls, rows: int, dimension: int, filters_per_vector: float = 32.0, codes: int = 8) -> CapFilters:
         """Filters so narrow that one holds about a hundred of ``rows`` unrelated vectors.
 
-        Each vector then falls into about ``filters_per_vector`` filters at any
-        table size.  Two vectors at cosine 0.98 share each of them with a
+        ``rows`` are the vectors of this ``dimension``.  Each falls into about
+        ``filters_per_vector`` filters at any table size.  Two vectors at cosine 0.98 share each of them with a
         probability above one half, so about one pair in a thousand shares none.
         """
-        directions = max(2048.0, rows * filters_per_vector / 100) / codes
-        blocks = 2 if directions <= 1 << 20 else 3
-        words = math.ceil(directions ** (1 / blocks))
-        normal = NormalDist().inv_cdf(1 - min(0.5, filters_per_vector / codes / words**blocks))
-        # The cosine with a random direction follows Student's t after a change of scale.
-        freedom = max(1, dimension - 1)
-        student = normal * (1 + (normal**2 + 1) / (4 * freedom))
-        return cls(codes, blocks, words, student / math.sqrt(student**2 + freedom))
+        directions = max(2048.0, rows * filters_per_vector / 100)
+        # The angle to a random direction has a density in proportion to sin(angle) ** (dimension - 2).
+        angles = np.linspace(0, math.pi, 1 << 16)[1:-1]
+        shares = np.cumsum(np.sin(angles) ** (dimension - 2))
+        shares /= shares[-1]
+        # In few dimensions so narrow caps would part close vectors, so there are fewer and wider ones.
+        at = max(np.searchsorted(shares, filters_per_vector / directions), np.searchsorted(-np.cos(angles), -WIDEST))
+        directions = min(directions, filters_per_vector / shares[at]) / codes
+        blocks = 1 if dimension < 16 else 2 if directions <= 1 << 20 else 3
+        words = math.ceil(min(directions, 1 << 14) if blocks == 1 else directions ** (1 / blocks))
+        return cls(codes, blocks, words, float(np.cos(angles[at])))
 
     def codebooks(self, dimension: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
         """Of each code, its random rotation and the unit vectors of its blocks."""
@@ -99,23 +103,23 @@ def _unit_vectors(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _decode_mixed(filters: CapFilters, column: pa.Array, codebooks: dict[int, list]) -> tuple[np.ndarray, np.ndarray]:
+def _decode_mixed(filters: dict[int, CapFilters], column: pa.Array, codebooks: dict[int, list]) -> tuple[np.ndarray, np.ndarray]:
     """Decode vectors of any mix of dimensions; only those of one dimension are ever compared."""
     sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
     found = []
     for size in np.unique(sizes).tolist():
         own = np.flatnonzero(sizes == size)
-        books = codebooks.setdefault(size, None) or filters.codebooks(size)
-        codebooks[size] = books
-        rows, codes = filters.decode(_unit_vectors(column.take(pa.array(own))), books)
+        if size not in codebooks:
+            codebooks[size] = filters[size].codebooks(size)
+        rows, codes = filters[size].decode(_unit_vectors(column.take(pa.array(own))), codebooks[size])
         found.append((own[rows], codes))
     rows, codes = (np.concatenate(parts) for parts in zip(*found))
     order = np.argsort(rows, kind="stable")
     return rows[order], codes[order].astype(np.int32)
 
 
-def _filtered(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    """One row per vector and filter, with the vector's whole filter list."""
+def _filtered(vectors: DataFrame, filters: dict[int, CapFilters]) -> DataFrame:
+    """One row per vector and filter, with the vector's whole filter list; ``filters`` go by the vectors' length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codebooks: dict[int, list] = {}  # by dimension
@@ -183,8 +187,9 @@ def _verify_group(group: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.nd
             lists[np.arange(lists.shape[1]) < lengths[:, None]] = filters.flatten().to_numpy()
             copies = group.column("copies").to_numpy()
             here = group.column("filter")[0].as_py()
-        for part in range(0, len(i), 1 << 15):
-            a, b = i[part : part + (1 << 15)], j[part : part + (1 << 15)]
+        pairs_at_once = max(1, (1 << 25) // lists.shape[1] ** 2)
+        for part in range(0, len(i), pairs_at_once):
+            a, b = i[part : part + pairs_at_once], j[part : part + pairs_at_once]
             shared = ((lists[a][:, :, None] == lists[b][:, None, :]) & (lists[a] >= 0)[:, :, None]).any(axis=2)
             first = lists[a, shared.argmax(axis=1)] == here
             linked += np.bincount(a[first], copies[b[first]], size) + np.bincount(b[first], copies[a[first]], size)
@@ -245,7 +250,9 @@ def near_duplicate_vectors(
 
     Rows whose label or id is null, and vectors that are null, empty, all zero
     or hold a null or non-finite component, link with nothing and are their
-    own component.  Vectors of different length are never compared.  Equal
+    own component.  Vectors of different length are never compared, and each
+    length has filters of its own.  If an id stands for several vectors, all its
+    rows get the links of them all.  Equal
     vectors are folded to one before the search and count as linked copies.
     Labels may be of any integer type.
     """
@@ -263,8 +270,8 @@ def near_duplicate_vectors(
         .withColumn("size", F.size("vector")),
         "vectors",
     )
-    count, dimension = folded.agg(F.count("*"), F.max("size")).first()
-    filters = CapFilters.for_size(count, dimension or 1)
+    # One row for each length that vectors have, which is one in most tables.
+    filters = {size: CapFilters.for_size(count, size) for size, count in folded.groupBy("size").count().collect()}
     links = stored(_links(_filtered(folded, filters), min_cosine, chunk_rows), "vector-links")
     components = connected_components(links.select("id", "root"))
     found = (

@@ -6,18 +6,21 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.archives import member, write_archives
 from quarry.llm.stored import stored
 
 NAMES = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace for URLs
+HEADER_NUMBERS = re.compile(r"\d{4,14} \d{1,18}", re.ASCII)
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -29,11 +32,29 @@ class ArcRecord:
     fields: dict[str, str]
     content: bytes
     truncated: bool
+    skipped: int = 0  # bytes before the header that belong to no record
+
+
+class _Unzipped(io.RawIOBase):
+    """The content of a gzip file as far as it can be read."""
+
+    def __init__(self, content: bytes):
+        self.file = gzip.GzipFile(fileobj=io.BytesIO(content))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self.file.read1(len(buffer))
+        except (EOFError, OSError, zlib.error):
+            return 0
+        buffer[: len(data)] = data
+        return len(data)
 
 
 def _open(content: bytes) -> io.BufferedReader:
-    stream = io.BytesIO(content)
-    return io.BufferedReader(gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream)
+    return io.BufferedReader(_Unzipped(content) if content[:2] == b"\x1f\x8b" else io.BytesIO(content), 1 << 16)
 
 
 def _next_line(stream: io.BufferedReader) -> bytes:
@@ -50,17 +71,30 @@ def read_arc(content: bytes) -> Iterator[ArcRecord]:
     The version block says which version follows and names the header fields:
     five in version 1, ten in version 2.  The last field is the length of the
     content.  Spaces inside the url are kept, as the other fields have none.
+
+    Where a header is due and a line is none, because its length or date is no
+    number or fields are missing, lines are skipped up to the next header, and
+    that record tells how many bytes were.  A gzip file is read up to its first
+    damaged byte.  Bytes skipped at the end of a file are not told.
     """
     stream, version, names = _open(content), 1, ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
+    skipped = 0
     while line := _next_line(stream):
-        values = line.decode("utf-8", "replace")
-        length = int(values.rsplit(" ", 1)[1])
+        fields = dict(zip(names, line.decode("utf-8", "replace").rsplit(" ", len(names) - 1)))
+        if line.startswith(b"filedesc:"):  # its own fields are those of the version that it declares
+            found = re.search(rb" (\d{4,14}) \S+ (?:.* )?(\d+)$", line)
+            fields = found and {"URL": line.split(b" ")[0].decode("utf-8", "replace"), "Archive-date": found[1].decode(), "Archive-length": found[2].decode()}
+        if not fields or not HEADER_NUMBERS.fullmatch(f"{fields.get('Archive-date')} {fields.get('Archive-length')}"):
+            skipped += len(line) + 1
+            continue
+        length = int(fields["Archive-length"])
         body = stream.read(length)
-        if values.startswith("filedesc:"):
-            lines = body.decode("utf-8", "replace").splitlines()
-            version, names = int(lines[0].split(" ", 1)[0]), lines[1].split()
-        split = values.rsplit(" ", len(names) - 1)
-        yield ArcRecord(version, dict(zip(names, split)), body, len(body) < length)
+        if line.startswith(b"filedesc:"):
+            about = body.decode("utf-8", "replace").splitlines()
+            if len(about) > 1 and about[0][:1].isdecimal() and "Archive-length" in about[1]:
+                version, names = int(about[0].split(" ", 1)[0]), about[1].split()
+        yield ArcRecord(version, fields, body, len(body) < length, skipped)
+        skipped = 0
 
 
 def digest(data: bytes) -> str:
@@ -84,21 +118,27 @@ def http_field(head: bytes, name: str) -> str | None:
     return None
 
 
+def _number(text: str | None) -> int | None:
+    """A whole number that fits a long, else nothing."""
+    return int(text) if text and re.fullmatch(r"-?\d{1,18}", text, re.ASCII) else None
+
+
 def warc_record(fields: list[tuple[str, str | None]], block: bytes) -> bytes:
     """A WARC record; fields without a value are left out."""
     lines = [f"{name}: {value}\r\n" for name, value in fields if value is not None]
     return "".join(["WARC/1.1\r\n", *lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
 
 
-def converted(record: ArcRecord, archive: str, number: int, key_field: str) -> dict:
-    """What the WARC record of an ARC record says, and the record itself with its full payload.
+def converted(record: ArcRecord, archive: str, number: int, key_field: str, with_content: bool = True) -> dict:
+    """What the WARC record of an ARC record says and, ``with_content``, the record itself with its full payload.
 
     The identifier is derived from the capture's url, date, content and place,
     so converting an archive again gives the same one.  The 14-digit date
-    becomes an ISO date, the version block a ``warcinfo`` record, HTTP content
+    becomes an ISO date, with the first month and day where it has none, the version block a ``warcinfo`` record, HTTP content
     a ``response`` and any other content a ``resource``.
     """
-    url, date = record.fields["URL"], record.fields["Archive-date"].ljust(14, "0")
+    url, date = record.fields["URL"], record.fields["Archive-date"]
+    date += "00000101000000"[len(date) :]
     head, payload = split_http(record.content)
     kind = "warcinfo" if url.startswith("filedesc:") else "response" if head else "resource"
     found = {
@@ -107,10 +147,13 @@ def converted(record: ArcRecord, archive: str, number: int, key_field: str) -> d
         "uri": None if url == "-" or kind == "warcinfo" else url,
         "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
         "payload_digest": None if kind == "warcinfo" else digest(payload),
-        "key": int(key) if (key := http_field(head, key_field) or "").isdecimal() else None,
+        "key": _number(http_field(head, key_field)),
         "head": head,
+        "skipped": record.skipped,
     }
-    block_type = {"warcinfo": "text/plain", "response": "application/http; msgtype=response"}.get(kind, record.fields["Content-type"])
+    if not with_content:
+        return found
+    block_type = {"warcinfo": "text/plain", "response": "application/http; msgtype=response"}.get(kind) or record.fields.get("Content-type")
     found["member"] = member(
         warc_record(
             [
@@ -132,21 +175,22 @@ def converted(record: ArcRecord, archive: str, number: int, key_field: str) -> d
 
 CAPTURE = pa.schema(
     [(name, pa.string()) for name in ("record_id", "record_type", "uri", "date", "payload_digest")]
-    + [("key", pa.int64()), ("head", pa.binary()), ("member", pa.binary())]
+    + [("key", pa.int64()), ("skipped", pa.int64()), ("head", pa.binary()), ("member", pa.binary())]
 )
 
 
 def _captures(archives: DataFrame, key_field: str, with_content: bool) -> DataFrame:
-    schema = CAPTURE if with_content else pa.schema([CAPTURE.field(n) for n in ("record_id", "record_type", "uri", "date", "payload_digest", "key")])
+    columns = ["record_id", "record_type", "uri", "date", "payload_digest", "key", *(["head", "member"] if with_content else ["skipped"])]
+    schema = pa.schema([CAPTURE.field(name) for name in columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 rows, size = [], 0
                 for number, record in enumerate(read_arc(content.as_py())):
-                    row = converted(record, path.rsplit("/", 1)[-1], number, key_field)
+                    row = converted(record, path.rsplit("/", 1)[-1], number, key_field, with_content)
                     rows.append({name: row[name] for name in schema.names})
-                    size += len(row["member"])
+                    size += len(row.get("member", b""))
                     if size > 1 << 23:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
@@ -182,7 +226,7 @@ def _revisits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
 
 
-def convert_archives(spark: SparkSession, source: str, target: str, key_field: str = "X-Page-Id") -> None:
+def convert_archives(spark: SparkSession, source: str, target: str, key_field: str = "X-Page-Id") -> int:
     """Convert the ARC files in folder ``source`` to WARC files in the new folder ``target``.
 
     Of HTTP captures with equal payloads the one with the largest key, a number
@@ -190,9 +234,14 @@ def convert_archives(spark: SparkSession, source: str, target: str, key_field: s
     coming last; the others become revisits of it.  A record that ends before
     its declared length is kept and marked as truncated.  An archive is read as
     a whole by one task, so archives should stay well below a task's memory.
+
+    Damaged stretches of an archive are skipped (:func:`read_arc`); returns how
+    many bytes they have together.
     """
     archives = spark.read.format("binaryFile").load(source).select("path", "content")
-    seen = _captures(archives, key_field, with_content=False).where("record_type = 'response'")
+    damage = Observation()
+    every = _captures(archives, key_field, with_content=False).observe(damage, F.coalesce(F.sum("skipped"), F.lit(0)).alias("skipped"))
+    seen = every.where("record_type = 'response'")
     originals = stored(
         seen.groupBy("payload_digest")
         .agg(F.max(F.struct("key", "record_id", "uri", "date")).alias("original"), F.count("*").alias("captures"))
@@ -202,6 +251,7 @@ def convert_archives(spark: SparkSession, source: str, target: str, key_field: s
     )
     records = _captures(archives, key_field, with_content=True).join(originals, "payload_digest", "left")
     write_archives(records.mapInArrow(_revisits, "member binary"), target)
+    return damage.get["skipped"]
 
 
 def read_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -235,12 +285,11 @@ def capture_index(spark: SparkSession, path: str, key_field: str = "X-Page-Id")
                     if kind not in ("response", "revisit"):
                         continue
                     head, payload = split_http(block)
-                    key = http_field(head, key_field) or ""
                     stored_here = kind == "response"
                     rows.append(
                         {
                             "record_id": fields["warc-record-id"],
-                            "key": int(key) if key.isdecimal() else None,
+                            "key": _number(http_field(head, key_field)),
                             "payload_bytes": len(payload) if stored_here else None,
                             "payload_digest": digest(payload) if stored_here else fields["warc-payload-digest"].removeprefix("sha1:"),
                             "record_type": kind,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import groupby
@@ -16,12 +17,21 @@ from pyspark.sql import functions as F
 from quarry.llm.stored import stored
 
 REFERENCE = "$result"
+SURROGATE = re.compile("[\ud800-\udfff]")
 REPEATED = "identifier used twice"
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
 
+def escaped(text: str) -> str:
+    """``text`` with the halves of broken surrogate pairs written as in JSON."""
+    return SURROGATE.sub(lambda found: f"\\u{ord(found[0]):04x}", text)
+
+
 def canonical_json(value: object) -> str:
-    """One text for equal JSON values: keys sorted, no spaces, whole numbers without a fraction."""
+    """One text for equal JSON values: keys sorted, no spaces, whole numbers without a fraction.
+
+    Half a surrogate pair, which JSON may hold but UTF-8 may not, stays an escape.
+    """
 
     def plain(part: object) -> object:
         if isinstance(part, dict):
@@ -30,7 +40,7 @@ def canonical_json(value: object) -> str:
             return [plain(item) for item in part]
         return int(part) if isinstance(part, float) and part.is_integer() and abs(part) < 1e21 else part
 
-    return json.dumps(plain(value), ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    return escaped(json.dumps(plain(value), ensure_ascii=False, separators=(",", ":"), allow_nan=False))
 
 
 def _is_type(value: object, name: str) -> bool:
@@ -99,7 +109,7 @@ def _examined(calls: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
             return {"canonical": None, "errors": ["arguments: not JSON"], "needs": []}
         schema = schemas.get(name)
         errors = [f"unknown tool {name}"] if schema is None else list(schema_errors(value, schema))
-        return {"canonical": text, "errors": errors, "needs": sorted(set(references(value)))}
+        return {"canonical": text, "errors": list(map(escaped, errors)), "needs": sorted(set(map(escaped, references(value))))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,7 +7,7 @@ import xxhash
 
 from quarry.llm.components import connected_components, join_roots
 from quarry.llm.embedding_dedup import near_duplicate_vectors
-from quarry.llm.simhash_dedup import close_pairs, drop_near_duplicates, fingerprint, near_duplicates
+from quarry.llm.simhash_dedup import close_fingerprints, close_pairs, drop_near_duplicates, fingerprint, near_duplicates
 
 
 def components(nodes, links):
@@ -118,3 +118,39 @@ def test_vectors_against_brute_force(spark):
             assert got[i].kept == (want[i] == i)
         assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _, _ in odd)
     assert near_duplicate_vectors(frame.where("false")).count() == 0
+
+
+def test_vectors_of_mixed_lengths(spark):
+    random_ = np.random.default_rng(9)
+    rows, links = [], set()
+    for size, count in ((64, 400), (1, 5), (2, 60), (3, 120), (8, 200), (15, 200)):
+        base = random_.standard_normal((count // 2, size))
+        vectors = np.concatenate([base, base + random_.standard_normal(base.shape) * 0.1]).astype(np.float32)
+        unit = np.float64(vectors) / np.linalg.norm(np.float64(vectors), axis=1, keepdims=True)
+        links |= {(len(rows) + i, len(rows) + j) for i, j in zip(*np.nonzero(unit @ unit.T >= 0.98)) if i != j}
+        rows += [(len(rows) + i, [float(x) for x in vector], 0) for i, vector in enumerate(vectors)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert len(got) == len(rows) and sum(r.n_links for r in got) >= 0.999 * len(links)
+    assert all(r.n_links <= sum(r.vec_id == a for a, _ in links) for r in got)
+
+
+def test_many_close_copies_of_short_vectors(spark):
+    random_ = np.random.default_rng(10)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.float32(random_.standard_normal((1000, 64))))]
+    rows += [(i + 5000, [1.0, float(x)]) for i, x in enumerate(np.float32(random_.random(150) * 0.01))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "0 as label")
+    got = {r.vec_id: r for r in near_duplicate_vectors(frame).collect()}
+    assert all(got[i].n_links == 149 and got[i].component_id == 5000 for i, _ in rows[1000:])
+
+
+def test_fingerprints_are_sent_once_for_each_block(spark):
+    random_ = np.random.default_rng(11)
+    base = random_.integers(-(1 << 63), 1 << 63, 300)
+    flips = [sum(1 << int(bit) for bit in random_.choice(64, size=n, replace=False)) for n in (1, 2, 3, 4) * 75]
+    keys = np.concatenate([base, base ^ np.array(flips, np.uint64).view(np.int64), np.arange(50)])  # the last are alike in most blocks
+    near = [(int(a), int(b)) for a in keys for b in keys if a < b and ((int(a) ^ int(b)) & (1 << 64) - 1).bit_count() <= 3]
+    distinct = spark.createDataFrame([(int(key),) for key in np.unique(keys)], "fingerprint long")
+    for group_size in (1 << 15, 40, 8):  # small groups are cut into chunks
+        links = close_fingerprints(distinct, group_size=group_size).collect()
+        assert all(((a ^ b) & (1 << 64) - 1).bit_count() <= 64 for a, b in links)
+        assert components(keys.tolist(), links) == components(keys.tolist(), near)

@@ -132,3 +132,31 @@ def test_depths_do_not_depend_on_the_conversation_s_size(spark):
     for most_edges in (100, 5, 0):
         rows = dependency_depths(needs, most_edges).collect()
         assert len(rows) == len(want) and {(r.conversation, r.call_id): r.depth for r in rows} == want
+
+
+def test_damaged_archives_are_read_as_far_as_possible(spark):
+    # The damage is made up for the test.
+    version, good, later = arc(1, [("http://a/1", page(1, b"one")), ("http://a/-2", page(-2, b"two"))])
+    bad = [b"http://a/3 192.0.2.1 20010203040506 text/html\n", b"http://a/4 192.0.2.1 date text/html 3\nabc\n", b"\xff\xfe 1\n"]
+    content = version + b"".join(bad) + good + later
+    records = list(read_arc(content))
+    assert [r.fields["URL"] for r in records[1:]] == ["http://a/1", "http://a/-2"]
+    assert records[1].skipped == len(b"".join(bad)) and records[2].skipped == 0
+    packed = gzip.compress(version + good) + gzip.compress(later)
+    assert len(list(read_arc(packed[:-30]))) >= 2 and list(read_arc(packed[:3])) == []
+
+    legacy, target = fresh_dir(spark, "t-arc"), fresh_dir(spark, "t-warc")
+    short_date = b"http://a/5 192.0.2.1 2001 text/html %d\n" % len(page(5, b"five")) + page(5, b"five")
+    write_archives(spark.createDataFrame([(member(content + short_date),), (member(b"no archive at all"),)], "m binary"), legacy)
+    assert convert_archives(spark, legacy, target) == len(b"".join(bad))
+    got = {r.key: r for r in capture_index(spark, target).collect()}
+    assert got.keys() == {1, -2, 5} and got[5].date == "2001-01-01T00:00:00Z"
+
+
+def test_broken_surrogates_stay_escapes(spark):
+    lone = '{"x":"\\ud800","\\udfff":{"$result":"\\ud801"},"pair":"\\ud83d\\ude00"}'
+    assert canonical_json(json.loads(lone)) == '{"pair":"😀","x":"\\ud800","\\udfff":{"$result":"\\ud801"}}'
+    calls = spark.createDataFrame([(1, 1, "a", "t", lone)], "conversation long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 2, "a", "done")], "conversation long, turn long, call_id string, content string")
+    found = linked_calls(calls, results, {"t": {"type": "object", "properties": {}, "additionalProperties": False}}).first()
+    assert "refers to an unknown call" in found.errors and json.loads(found.json)["arguments"] == json.loads(lone)
