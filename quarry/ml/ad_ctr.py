@@ -15,7 +15,7 @@ never replaced.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -24,8 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from quarry.ml import models
-from quarry.plans.ad_features import FEATURE_COLUMNS
+from quarry.functions.columns import split_bucket
+from quarry.ml import model_store, models
+from quarry.ml.elastic_net import cross_validate, moments_by_fold
+from quarry.plans.ad_features import FEATURE_COLUMNS, ad_features_split_query
+from quarry.session import fresh_dir, shared_dir
 from quarry.sources.sinks import write_csv
 
 LABEL = "ctr"
@@ -148,6 +151,72 @@ def train_ctr_model(
     return train.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
+LINEAR_REGS = (0.0001, 0.001, 0.01, 0.1, 0.2, 0.4, 0.6, 0.8, 0.9)
+LINEAR_MIXES = (0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def tune_linear(train: DataFrame, folds: int = 3, regs: Sequence[float] = LINEAR_REGS, mixes: Sequence[float] = LINEAR_MIXES) -> DataFrame:
+    """Validation error of every elastic-net setting; the feature rows are read once for the whole grid.
+
+    Returns ``reg``, ``mix`` and ``rmse``, the mean over the folds, which come
+    from a hash of the ad.
+    """
+    fold = F.floor(split_bucket("ad_id", seed=7) * folds)
+    points = cross_validate(moments_by_fold(train, FEATURE_COLUMNS, LABEL, fold), regs, mixes)
+    return train.sparkSession.createDataFrame(points, "reg double, mix double, rmse double")
+
+
+def choose_model(train: DataFrame, test: DataFrame, store: str, most_trees: int = 50) -> DataFrame:
+    """Fit one regressor of each family at fixed settings, and publish the one with the least error on ``test``.
+
+    The linear one takes the best setting of :func:`tune_linear`.  Boosting adds
+    trees until a fifth of the training ads, kept aside for this, is predicted
+    no better.  Returns ``family``, ``trees`` (null for the linear one),
+    ``test_rmse`` and ``chosen``.
+    """
+    best = tune_linear(train).orderBy("rmse").first()
+    assemble = models.assembler(FEATURE_COLUMNS, "features")
+    rows = labelled(train).withColumn("kept_aside", split_bucket("ad_id", seed=11) < 0.2)
+    rows = assemble.transform(rows).select("features", LABEL, "kept_aside").cache()
+    families = {
+        "boosted": models.gbt_regression("features", LABEL, maxIter=most_trees, validationIndicatorCol="kept_aside"),
+        "forest": models.forest_regression("features", LABEL),
+        "linear": models.linear_regression("features", LABEL, regParam=best.reg, elasticNetParam=best.mix),
+        "tree": models.tree_regression("features", LABEL),
+    }
+    held_out = labelled(test).select(*FEATURE_COLUMNS, LABEL)
+
+    def fit(item):
+        name, estimator = item
+        pipeline = PipelineModel([assemble, estimator.fit(rows)])
+        trees = {"linear": None, "tree": 1}.get(name, getattr(pipeline.stages[-1], "getNumTrees", None))
+        return name, trees, float(models.rmse_evaluator(LABEL).evaluate(pipeline.transform(held_out))), pipeline
+
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        fitted = list(pool.map(fit, families.items()))
+    rows.unpersist()
+    chosen = min(fitted, key=lambda item: (item[2], item[0]))
+    model_store.publish(train.sparkSession, chosen[3], store)
+    found = [(name, trees, rmse, name == chosen[0]) for name, trees, rmse, _ in fitted]
+    return train.sparkSession.createDataFrame(found, "family string, trees int, test_rmse double, chosen boolean")
+
+
+def _split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    shared_dir(spark)
+    features = ad_features_split_query(spark, data_dir).checkpoint()
+    return features.where("split = 'train'"), features.where("split = 'test'")
+
+
+def ad_ctr_linear_tuning_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every elastic-net setting for the CTR of new ads with its cross-validated error."""
+    return tune_linear(ad_features_split_query(spark, data_dir).where("split = 'train'"))
+
+
+def ad_ctr_model_choice_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of four CTR regressors; the best is kept for scoring."""
+    return choose_model(*_split_features(spark, data_dir), fresh_dir(spark, "ctr-model"))
+
+
 def score(model_path: str, features: DataFrame, id_col: str = "ad_id") -> DataFrame:
     """Load a saved model and add its prediction to every feature row (label unused)."""
     model = PipelineModel.load(model_path)

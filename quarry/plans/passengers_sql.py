@@ -37,3 +37,13 @@ select PassengerId, Survived, Pclass,
        Sex = 'male' as M, Sex = 'female' as W
 from passengers
 """
+
+STRATIFIED_SETS = """
+with placed as (
+    select PassengerId, Survived, count(*) over (partition by Survived) as n,
+           row_number() over (partition by Survived order by md5('42:' || PassengerId)[:8], PassengerId) - 1 as position
+    from passengers)
+select PassengerId, Survived, case when position < n * 7 // 10 then 'train' else 'test' end as split,
+       case when position < n * 7 // 10 then (position % 3)::int end as fold
+from placed
+"""

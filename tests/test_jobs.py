@@ -12,6 +12,7 @@ from quarry.jobs import (
     image_sets_job,
     passenger_cleaning_job,
     passenger_survival_job,
+    stratified_sets_job,
     word_count_job,
 )
 from quarry.plans.passengers import CLEANED_SCHEMA
@@ -29,6 +30,7 @@ from quarry.sources.tables import read_table, table_path
         (word_count_job, ["x"]),
         (ad_report_job, ["a", "2021-03-01"]),
         (image_sets_job, ["a", "b"]),
+        (stratified_sets_job, ["a"]),
         (passenger_survival_job, ["score", "a", "b"]),
         (ad_ctr_training_job, ["a", "b"]),
         (ad_ctr_scoring_job, ["a"]),

@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from oracle import assert_same
-from quarry.jobs import ad_feature_job, word_count_job
+from quarry.jobs import ad_feature_job, stratified_sets_job, word_count_job
 from quarry.plans import (
     ad_features,
     ad_features_sql,
@@ -28,6 +28,7 @@ from quarry.plans import (
 
 # (query over a data folder, its DuckDB SQL, whether row order is part of the result)
 CASES = [
+    (stratified_sets_job.passenger_stratified_sets_query, passengers_sql.STRATIFIED_SETS, False),
     (ads.ad_daily_activity_query, ads_sql.DAILY_ACTIVITY, False),
     (ads.ad_unique_counts_query, ads_sql.UNIQUE_COUNTS, False),
     (ads.ad_activity_on_day_query, ads_sql.ACTIVITY_ON_DAY, True),
