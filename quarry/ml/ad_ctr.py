@@ -151,7 +151,7 @@ def train_ctr_model(
     return train.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
-LINEAR_REGS = (0.0001, 0.001, 0.01, 0.1, 0.2, 0.4, 0.6, 0.8, 0.9)
+LINEAR_REGS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8, 0.9)
 LINEAR_MIXES = (0.5, 0.6, 0.7, 0.8, 0.9)
 
 

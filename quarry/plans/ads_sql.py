@@ -241,3 +241,13 @@ select p.date, p.ad_id, p.events, p.clicks, m.day_median_events, p.events / m.da
 from per_pair p join medians m on p.date = m.date
 where p.events >= 20 * m.day_median_events and p.events >= 100
 """
+
+VIEW_MILESTONES = """
+with views as (
+    select ad_id, time, row_number() over (partition by ad_id order by time) as milestone,
+           min(time) over (partition by ad_id) as first_view
+    from ad_events where event = 'view')
+select ad_id, milestone::int as milestone, time at time zone 'UTC' as reached_at, (epoch_us(time) - epoch_us(first_view)) / 1e6 as seconds,
+       (select count(*) from ad_events c where c.ad_id = v.ad_id and event = 'click' and c.time <= v.time) as clicks
+from views v where milestone in (1, 10, 100, 1000)
+"""

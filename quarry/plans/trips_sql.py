@@ -144,3 +144,20 @@ select taxi_id, min(s) as shift_start, max(e) as shift_end, count(*) as trips,
        coalesce(sum(trip_seconds), 0)::bigint as driving_seconds, sum(trip_total) as takings
 from numbered group by taxi_id, shift
 """
+
+INTAKE = """
+with numbered as (
+    select *, row_number() over (partition by taxi_id, trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles,
+                                              fare, tips, trip_total, payment_type) as copy
+    from taxi_trips)
+select * exclude (copy),
+       list_filter([
+           case when copy > 1 then 'repeated' end,
+           case when taxi_id is null then 'no_taxi' end,
+           case when taxi_id is not null and not exists (from taxi_cars c where c.taxi_id = t.taxi_id) then 'unknown_taxi' end,
+           case when trip_start_timestamp is null or trip_end_timestamp is null or trip_seconds is null or trip_miles is null
+                     or fare is null or tips is null or trip_total is null or payment_type is null then 'incomplete' end,
+           case when trip_end_timestamp < trip_start_timestamp then 'ends_early' end,
+           case when trip_miles * 3600 > trip_seconds * 100 then 'too_fast' end], lambda x: x is not null) as faults
+from numbered t
+"""

@@ -11,6 +11,7 @@ from quarry.jobs import ad_feature_job, stratified_sets_job, word_count_job
 from quarry.plans import (
     ad_features,
     ad_features_sql,
+    ad_milestones,
     ad_tables,
     ad_tables_sql,
     ads,
@@ -22,12 +23,15 @@ from quarry.plans import (
     staff_sql,
     text,
     text_sql,
+    trip_intake,
     trips,
     trips_sql,
 )
 
 # (query over a data folder, its DuckDB SQL, whether row order is part of the result)
 CASES = [
+    (ad_milestones.ad_view_milestones_query, ads_sql.VIEW_MILESTONES, False),
+    (trip_intake.taxi_trip_intake_query, trips_sql.INTAKE, False),
     (stratified_sets_job.passenger_stratified_sets_query, passengers_sql.STRATIFIED_SETS, False),
     (ads.ad_daily_activity_query, ads_sql.DAILY_ACTIVITY, False),
     (ads.ad_unique_counts_query, ads_sql.UNIQUE_COUNTS, False),
