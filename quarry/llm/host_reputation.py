@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from quarry.llm.importance_resampling import WORD_BYTES
+from quarry.llm.stored import stored
+from quarry.llm.texts import portions
 from quarry.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+TAG = re.compile(rb"<[^<>]*>")
 # Public suffixes of two labels under which domains are registered; all others count as one label.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.au", "org.uk")
 
@@ -41,14 +49,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def registered_domain(host: Column) -> Column:
+def registered_domain(host: Column, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
     """The label before the public suffix, with the suffix: ``example.co.uk`` for ``www.example.co.uk``."""
-    return F.when(F.substring_index(host, ".", -2).isin(*LONG_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(
+    return F.when(F.substring_index(host, ".", -2).isin(*long_suffixes), F.substring_index(host, ".", -3)).otherwise(
         F.substring_index(host, ".", -2)
     )
 
 
-def host_reputation(pages: DataFrame, outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
+def host_reputation(
+    pages: DataFrame, outcomes: DataFrame, deviations: float = 2.0, long_suffixes: Sequence[str] = LONG_SUFFIXES
+) -> DataFrame:
     """Posterior share of good pages of each host, with a bound that it stays under with high probability.
 
     ``pages`` has ``page_id`` and ``host``, ``outcomes`` has ``page_id`` and
@@ -64,7 +74,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, deviations: float = 2
         pages.join(outcomes, "page_id", "left")
         .groupBy("host")
         .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
-        .withColumn("domain", registered_domain(F.col("host")))
+        .withColumn("domain", registered_domain(F.col("host"), long_suffixes))
         .withColumn("suffix", F.expr("substring(domain, instr(domain, '.') + 1)"))
     )
     levels = {name: counted.groupBy(name).agg(F.sum("n").alias("n"), F.sum("k").alias("k")) for name in ("suffix", "domain", "host")}
@@ -117,6 +127,7 @@ def filter_urls(
     min_share: float = 0.5,
     id_col: str = "page_id",
     url_col: str = "url",
+    long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """Allow or block every page by its url.
 
@@ -126,22 +137,64 @@ def filter_urls(
     ``page_id`` and ``good``.  Returns the id, ``host``, ``path``, ``rule``
     (null if none fits), ``verdict`` and the host's ``share`` and ``upper``.  A
     null url, or one without ``://``, has an empty host and path; such pages
-    share one reputation.
+    share one reputation.  ``long_suffixes`` are the public suffixes with more
+    than one label, for which a whole public suffix list can be given.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for known in sorted(rules, key=lambda r: len(r.text)):
         fits = F.concat(F.lit("."), "host").endswith("." + known.host) & F.col("path").startswith(known.path)
         rule, verdict = F.when(fits, known.text).otherwise(rule), F.when(fits, known.verdict).otherwise(verdict)
-    judged = rows.join(host_reputation(rows, outcomes), "host").withColumn("rule", rule)
+    judged = rows.join(host_reputation(rows, outcomes, long_suffixes=long_suffixes), "host").withColumn("rule", rule)
     by_host = F.when(F.col("upper") < min_share, "block").otherwise("allow")
     return judged.select(
         F.col("page_id").alias(id_col), "host", "path", "rule", F.coalesce(verdict, by_host).alias("verdict"), "share", "upper"
     )
 
 
+def _shingles(rows: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingle``, the hash of every distinct run of ``words`` words outside tags; ``rows`` has ``id`` and ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "text", 1 << 22):
+            found = []
+            for text in batch.column("text"):
+                own = TAG.sub(b" ", text.as_py() or b"").translate(WORD_BYTES).split()
+                found.append(np.array(list({xxh64_intdigest(b" ".join(own[i : i + words])) for i in range(len(own) - words + 1)}), np.uint64))
+            at = np.repeat(np.arange(len(found)), [len(own) for own in found])
+            hashes = np.concatenate(found).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at)), pa.array(hashes)], ["id", "shingle"])
+
+    return rows.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "id long, shingle long")
+
+
+def outcomes_from_texts(
+    pages: DataFrame, docs: DataFrame, labels: DataFrame, words: int = 8, min_shingles: int = 10
+) -> DataFrame:
+    """Outcomes of pages that hold text of labelled documents: ``page_id`` and ``good`` (0 or 1).
+
+    ``pages`` has ``page_id`` and ``html``, ``docs`` has ``doc_id`` and ``text``,
+    ``labels`` has ``doc_id`` and ``quality``.  Every run of ``words`` words has
+    the mean quality of the labelled documents that hold it, and a page is good
+    if the mean over its runs is at least one half.  Pages with fewer than
+    ``min_shingles`` runs in common with labelled documents have no outcome.
+    Runs are folded to one row each before pages meet them, so a passage that
+    many documents share multiplies nothing.
+    """
+    quality = labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("id")).agg(F.avg("quality").alias("quality"))
+    labelled = docs.select(F.col("doc_id").alias("id"), "text").join(quality.select("id"), "id", "left_semi")
+    evidence = _shingles(labelled, words).join(quality, "id").groupBy("shingle").agg(F.avg("quality").alias("quality"))
+    found = _shingles(pages.where("page_id is not null").select(F.col("page_id").alias("id"), F.col("html").alias("text")), words)
+    return (
+        found.join(evidence, "shingle")
+        .groupBy(F.col("id").alias("page_id"))
+        .agg(F.count("*").alias("shingles"), F.avg("quality").alias("quality"))
+        .where(F.col("shingles") >= min_shingles)
+        .select("page_id", (F.col("quality") >= 0.5).cast("int").alias("good"))
+    )
+
+
 def page_verdicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on every page; the quality labels with a page's number are its outcomes."""
-    labels = read_table(spark, data_dir, "labels")
-    outcomes = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("page_id")).agg(F.min("quality").alias("good"))
-    return filter_urls(read_table(spark, data_dir, "pages"), outcomes)
+    """Verdict on every page; its outcome comes from the labelled documents whose text it holds."""
+    pages, docs, labels = (read_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    return filter_urls(pages, stored(outcomes_from_texts(pages, docs, labels), "outcomes"))

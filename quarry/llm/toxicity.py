@@ -100,8 +100,9 @@ def _term_counts(sample: DataFrame) -> DataFrame:
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
         for batch in portions(batches, "text"):
             for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
-                for part in slices(text):
-                    counts[toxic][np.unique(term_buckets(part))] += 1
+                found = [np.unique(term_buckets(part)) for part in slices(text)]
+                if found:
+                    counts[toxic][np.unique(np.concatenate(found))] += 1
         used = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_pydict({"bucket": used, "other": counts[0][used], "toxic": counts[1][used]})
 
