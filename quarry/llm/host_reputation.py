@@ -152,8 +152,8 @@ def filter_urls(
     )
 
 
-def _shingles(rows: DataFrame, words: int) -> DataFrame:
-    """``id`` and ``shingle``, the hash of every distinct run of ``words`` words outside tags; ``rows`` has ``id`` and ``text``."""
+def _shingles(rows: DataFrame, words: int, kept: str) -> DataFrame:
+    """The ``kept`` column of each row with ``shingle``, the hash of every distinct run of ``words`` words of its ``text`` outside tags."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text", 1 << 22):
@@ -163,9 +163,10 @@ def _shingles(rows: DataFrame, words: int) -> DataFrame:
                 found.append(np.array(list({xxh64_intdigest(b" ".join(own[i : i + words])) for i in range(len(own) - words + 1)}), np.uint64))
             at = np.repeat(np.arange(len(found)), [len(own) for own in found])
             hashes = np.concatenate(found).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at)), pa.array(hashes)], ["id", "shingle"])
+            yield pa.RecordBatch.from_arrays([batch.column("kept").take(pa.array(at)), pa.array(hashes)], [kept, "shingle"])
 
-    return rows.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "id long, shingle long")
+    texts = rows.select(F.col(kept).cast("long").alias("kept"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(run, f"{kept} long, shingle long")
 
 
 def outcomes_from_texts(
@@ -178,16 +179,19 @@ def outcomes_from_texts(
     the mean quality of the labelled documents that hold it, and a page is good
     if the mean over its runs is at least one half.  Pages with fewer than
     ``min_shingles`` runs in common with labelled documents have no outcome.
-    Runs are folded to one row each before pages meet them, so a passage that
+    Of labels that repeat a document, the lowest counts.  Runs are folded to one row each before pages meet them, so a passage that
     many documents share multiplies nothing.
     """
-    quality = labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("id")).agg(F.avg("quality").alias("quality"))
-    labelled = docs.select(F.col("doc_id").alias("id"), "text").join(quality.select("id"), "id", "left_semi")
-    evidence = _shingles(labelled, words).join(quality, "id").groupBy("shingle").agg(F.avg("quality").alias("quality"))
-    found = _shingles(pages.where("page_id is not null").select(F.col("page_id").alias("id"), F.col("html").alias("text")), words)
+    known = labels.where("doc_id is not null and quality is not null")
+    quality = stored(known.groupBy("doc_id").agg(F.min("quality").alias("quality")), "quality")
+    # Up to two million labels, some 30 MB, go to the texts; with more, texts and labels meet in a shuffle.
+    sent = F.broadcast(quality) if quality.count() <= 2_000_000 else quality
+    labelled = _shingles(docs.select("doc_id", "text").join(sent, "doc_id"), words, "quality")
+    evidence = labelled.groupBy("shingle").agg((F.sum("quality") / F.count("*")).alias("quality"))
+    found = _shingles(pages.where("page_id is not null").select("page_id", F.col("html").alias("text")), words, "page_id")
     return (
         found.join(evidence, "shingle")
-        .groupBy(F.col("id").alias("page_id"))
+        .groupBy("page_id")
         .agg(F.count("*").alias("shingles"), F.avg("quality").alias("quality"))
         .where(F.col("shingles") >= min_shingles)
         .select("page_id", (F.col("quality") >= 0.5).cast("int").alias("good"))
