@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -152,48 +153,62 @@ def filter_urls(
     )
 
 
-def _shingles(rows: DataFrame, words: int, kept: str) -> DataFrame:
-    """The ``kept`` column of each row with ``shingle``, the hash of every distinct run of ``words`` words of its ``text`` outside tags."""
+def text_pieces(text: bytes, least: int) -> set[int]:
+    """Hashes of the pieces of a text without its tags.
+
+    The text ends a piece after every word whose checksum is divisible by eight,
+    if the piece has ``least`` words by then.  So every word is in one piece, and
+    a passage falls into the same pieces wherever it stands, but for its ends.
+    """
+    words = TAG.sub(b" ", text).translate(WORD_BYTES).split()
+    found, start = set(), 0
+    for end in [i for i, word in enumerate(words, 1) if not crc32(word) & 7] + [len(words)]:
+        if end - start >= least or start < end == len(words):
+            found.add(xxh64_intdigest(b" ".join(words[start:end])))
+            start = end
+    return found
+
+
+def _pieces(rows: DataFrame, least: int, kept: str) -> DataFrame:
+    """The ``kept`` column of each row with ``piece``, the hash of every distinct piece of its ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text", 1 << 22):
-            found = []
-            for text in batch.column("text"):
-                own = TAG.sub(b" ", text.as_py() or b"").translate(WORD_BYTES).split()
-                found.append(np.array(list({xxh64_intdigest(b" ".join(own[i : i + words])) for i in range(len(own) - words + 1)}), np.uint64))
+            found = [np.array(list(text_pieces(text.as_py() or b"", least)), np.uint64) for text in batch.column("text")]
             at = np.repeat(np.arange(len(found)), [len(own) for own in found])
             hashes = np.concatenate(found).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("kept").take(pa.array(at)), pa.array(hashes)], [kept, "shingle"])
+            yield pa.RecordBatch.from_arrays([batch.column("kept").take(pa.array(at)), pa.array(hashes)], [kept, "piece"])
 
     texts = rows.select(F.col(kept).cast("long").alias("kept"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, f"{kept} long, shingle long")
+    return texts.mapInArrow(run, f"{kept} long, piece long")
 
 
 def outcomes_from_texts(
-    pages: DataFrame, docs: DataFrame, labels: DataFrame, words: int = 8, min_shingles: int = 10
+    pages: DataFrame, docs: DataFrame, labels: DataFrame, least_words: int = 4, min_pieces: int = 3
 ) -> DataFrame:
     """Outcomes of pages that hold text of labelled documents: ``page_id`` and ``good`` (0 or 1).
 
     ``pages`` has ``page_id`` and ``html``, ``docs`` has ``doc_id`` and ``text``,
-    ``labels`` has ``doc_id`` and ``quality``.  Every run of ``words`` words has
-    the mean quality of the labelled documents that hold it, and a page is good
-    if the mean over its runs is at least one half.  Pages with fewer than
-    ``min_shingles`` runs in common with labelled documents have no outcome.
-    Of labels that repeat a document, the lowest counts.  Runs are folded to one row each before pages meet them, so a passage that
+    ``labels`` has ``doc_id`` and ``quality``.  Texts are cut
+    where their own words say (:func:`text_pieces`).  Every piece has the mean
+    quality of the labelled documents that hold it, and a page is good if the
+    mean over its pieces is at least one half.  Pages with fewer than
+    ``min_pieces`` in common with labelled documents have no outcome.
+    Of labels that repeat a document, the lowest counts.  Pieces are folded to one row each before pages meet them, so a passage that
     many documents share multiplies nothing.
     """
     known = labels.where("doc_id is not null and quality is not null")
     quality = stored(known.groupBy("doc_id").agg(F.min("quality").alias("quality")), "quality")
     # Up to two million labels, some 30 MB, go to the texts; with more, texts and labels meet in a shuffle.
     sent = F.broadcast(quality) if quality.count() <= 2_000_000 else quality
-    labelled = _shingles(docs.select("doc_id", "text").join(sent, "doc_id"), words, "quality")
-    evidence = labelled.groupBy("shingle").agg((F.sum("quality") / F.count("*")).alias("quality"))
-    found = _shingles(pages.where("page_id is not null").select("page_id", F.col("html").alias("text")), words, "page_id")
+    labelled = _pieces(docs.select("doc_id", "text").join(sent, "doc_id"), least_words, "quality")
+    evidence = labelled.groupBy("piece").agg((F.sum("quality") / F.count("*")).alias("quality"))
+    found = _pieces(pages.where("page_id is not null").select("page_id", F.col("html").alias("text")), least_words, "page_id")
     return (
-        found.join(evidence, "shingle")
+        found.join(evidence, "piece")
         .groupBy("page_id")
-        .agg(F.count("*").alias("shingles"), F.avg("quality").alias("quality"))
-        .where(F.col("shingles") >= min_shingles)
+        .agg(F.count("*").alias("pieces"), F.avg("quality").alias("quality"))
+        .where(F.col("pieces") >= min_pieces)
         .select("page_id", (F.col("quality") >= 0.5).cast("int").alias("good"))
     )
 

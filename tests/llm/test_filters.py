@@ -108,7 +108,7 @@ def test_rules_and_reputation_decide(spark):
 def test_outcomes_come_from_the_text_that_pages_hold(spark):
     random_ = random.Random(12)
     prose = lambda n: " ".join(random_.choices([f"w{i}" for i in range(2000)], k=n))
-    docs = [(i, prose(60)) for i in range(20)] + [(50, None), (None, "x")]
+    docs = [(i, prose(200)) for i in range(20)] + [(50, None), (None, "x")]
     labels = [(i, i % 2) for i in range(20)] + [(None, 1), (70, 0), (50, 1)]
     html = lambda text: "<p>" + text.upper().replace(" ", "</b> <b>", 5) + "</p><a href='x y z'>more</a>"
     pages = [(100 + i, f"http://h{i % 2}.site{i % 2}.com/{i}", html(docs[i][1])) for i in range(20)]
