@@ -9,8 +9,8 @@ Reads the event log with its own Parquet schema, builds one feature row per
 ad (:mod:`quarry.plans.ad_features`), and writes the training ads to
 ``<target>/train`` and the test ads to ``<target>/test`` as Parquet.  The
 split comes from a seeded hash of the ad id, so both parts are produced by
-one plan and rerunning the job gives the same split.  The job fails if a
-target folder already exists.
+one plan and rerunning the job gives the same split.  The job writes nothing
+and fails if one of the two folders already exists.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.plans.ad_features import ad_features_split
 from quarry.session import build_session, fresh_dir, shared_dir
 from quarry.sources.sinks import write_parquet
-from quarry.sources.tables import table_path
+from quarry.sources.tables import path_exists, table_path
 
 USAGE = "usage: ad_feature_job <input_parquet> <target_folder>"
 
@@ -31,10 +31,14 @@ USAGE = "usage: ad_feature_job <input_parquet> <target_folder>"
 def run(spark: SparkSession, input_path: str, target: str, seed: int = 42) -> None:
     """Build the features once, persist them to the shared checkpoint folder, and
     write both splits from that copy so the event log is scanned only once."""
+    folders = {part: f"{target.rstrip('/')}/{part}" for part in ("train", "test")}
+    taken = [folder for folder in folders.values() if path_exists(spark, folder)]
+    if taken:
+        raise FileExistsError(f"already there: {', '.join(taken)}")
     shared_dir(spark)
     features = ad_features_split(spark.read.parquet(input_path), seed=seed).checkpoint()
-    for part in ("train", "test"):
-        write_parquet(features.where(F.col("split") == part).drop("split"), f"{target.rstrip('/')}/{part}")
+    for part, folder in folders.items():
+        write_parquet(features.where(F.col("split") == part).drop("split"), folder)
 
 
 def read_splits(spark: SparkSession, target: str) -> DataFrame:

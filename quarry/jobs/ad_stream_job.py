@@ -4,7 +4,8 @@ Usage::
 
     python -m quarry.jobs.ad_stream_job <report> <landing> <checkpoint> <result> [--continuous]
 
-``report`` is ``daily_activity``, ``daily_revenue`` or ``first_event_click``.
+``report`` is ``daily_activity``, ``daily_revenue``, ``first_event_click`` or
+``clean_log``, which reads event arrivals and keeps each event once.
 The event schema is taken from the Parquet files already in ``landing``.
 Without ``--continuous`` the job processes every file that has landed and
 stops (run it on a schedule); with it, the job keeps running and picks up

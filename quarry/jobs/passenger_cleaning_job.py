@@ -2,14 +2,18 @@
 
 Usage::
 
-    python -m quarry.jobs.passenger_cleaning_job <input_csv> <target_folder>
+    python -m quarry.jobs.passenger_cleaning_job <input_csv> <target_folder> [--multi-line]
     spark-submit --py-files quarry.zip quarry/jobs/passenger_cleaning_job.py <input_csv> <target_folder>
 
 The export is read as text (every column a string), cast to the passenger
 types, cleaned by :func:`quarry.plans.passengers.clean` (drop Ticket, Name,
 Fare, Cabin and Sex; add ``FamilySize``; fill missing ages with the mean;
 encode sex as the flags ``M`` and ``W``) and written as CSV with a header.
-The job fails if the target folder exists.
+The job fails if the target folder exists, or if a number cannot be read; the
+import job (:mod:`quarry.jobs.csv_import_job`) sets such rows aside.
+
+``--multi-line`` reads text with line breaks, for which a file cannot be split
+between tasks.
 """
 
 from __future__ import annotations
@@ -18,16 +22,22 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.passengers import CLEANED_SCHEMA, clean
+from quarry.plans.passengers import CLEANED_SCHEMA, clean, unreadable_counts
 from quarry.session import build_session
 from quarry.sources.sinks import write_csv
 from quarry.sources.tables import cast_columns, scan_csv
 
-USAGE = "usage: passenger_cleaning_job <input_csv> <target_folder>"
+USAGE = "usage: passenger_cleaning_job <input_csv> <target_folder> [--multi-line]"
 
 
-def run(spark: SparkSession, input_path: str, target: str, single_file: bool = False) -> None:
-    write_csv(clean(scan_csv(spark, input_path, header=True, multi_line=True)), target, header=True, single_file=single_file)
+def run(
+    spark: SparkSession, input_path: str, target: str, single_file: bool = False, multi_line: bool = False
+) -> None:
+    passengers = scan_csv(spark, input_path, header=True, multi_line=multi_line)
+    unreadable = unreadable_counts(passengers)
+    if unreadable:
+        raise ValueError(f"values that are no numbers, by column: {unreadable}")
+    write_csv(clean(passengers), target, header=True, single_file=single_file)
 
 
 def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
@@ -36,11 +46,11 @@ def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 2:
+    paths = [arg for arg in argv if arg != "--multi-line"]
+    if len(paths) != 2:
         print(USAGE, file=sys.stderr)
         return 2
-    spark = build_session("passenger_cleaning_job")
-    run(spark, argv[0], argv[1])
+    run(build_session("passenger_cleaning_job"), *paths, multi_line="--multi-line" in argv)
     return 0
 
 

@@ -37,6 +37,7 @@ from quarry.functions.columns import (
 from quarry.operators.relational import scalar, top_k
 from quarry.operators.stats import exact_quantile
 from quarry.sources.sinks import write_partition_files
+from quarry.session import shared_dir
 from quarry.sources.tables import read_table
 
 DEFAULT_DAY = "2021-03-19"
@@ -592,12 +593,14 @@ def spike_days(ads: DataFrame, ratio: float = 20.0, min_events: int = 100) -> Da
 
     The median is over the per-ad event counts of all ads active that date;
     ``min_events`` keeps quiet days from flagging ads with a handful of rows.
-    Events are folded per (date, ad) first; the per-date medians are one row
-    per date, so attaching them is a join against a tiny table.
+    Events are folded per (date, ad) and kept in the shared checkpoint folder, so
+    the log is read once; the per-date medians are one row per date, so
+    attaching them is a join against a tiny table.
     """
+    shared_dir(ads.sparkSession)
     per_pair = ads.groupBy("date", "ad_id").agg(
         F.count(F.lit(1)).alias("events"), _clicks().alias("clicks")
-    )
+    ).checkpoint()
     medians = exact_quantile(per_pair, ["date"], "events", 0.5, "day_median_events")
     return (
         per_pair.join(medians, "date")

@@ -89,6 +89,18 @@ def typed(passengers: DataFrame) -> DataFrame:
     return passengers.select(cols)
 
 
+def unreadable_counts(passengers: DataFrame) -> dict[str, int]:
+    """Per numeric column, how many filled values :func:`typed` cannot read; columns without any are left out."""
+    numbers = [f for f in PASSENGER_SCHEMA.fields if f.name in passengers.columns and not isinstance(f.dataType, StringType)]
+    counts = passengers.agg(
+        *[
+            F.count_if((F.trim(F.col(f.name).cast("string")) != "") & F.trim(F.col(f.name).cast("string")).try_cast(f.dataType).isNull()).alias(f.name)
+            for f in numbers
+        ]
+    ).first()
+    return {name: n for name, n in counts.asDict().items() if n}
+
+
 def clean(passengers: DataFrame) -> DataFrame:
     """Cleaning for analysis: drop unused columns, add family size, fill age, encode sex.
 

@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the daily activity, revenue and first-click reports.
+"""Structured Streaming versions of the daily activity, revenue and first-click reports, and a log without resent events.
 
 The ad event log arrives as Parquet files in a landing folder.  Each report
 is the same grouped aggregate as its batch form in :mod:`quarry.plans.ads`,
@@ -37,6 +37,13 @@ from quarry.functions.columns import is_event
 from quarry.plans import ads as ad_reports
 
 
+# What makes an ad event; a resent one is equal in all of them.
+EVENT_COLUMNS = (
+    "date", "time", "event", "platform", "ad_id", "client_union_id", "campaign_union_id",
+    "ad_cost_type", "ad_cost", "has_video", "target_audience_count",
+)
+
+
 def read_event_stream(
     spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -71,6 +78,20 @@ def first_event_updates(events: DataFrame) -> DataFrame:
     )
 
 
+def clean_log_updates(arrivals: DataFrame) -> DataFrame:
+    """Every event once, with when its first and last copy came in and how many there were.
+
+    Rows are copies of one event if they differ in nothing but ``arrival_no`` and
+    ``received_at``.  State is one row per event and is never dropped, as a copy
+    may come at any time; it belongs in the RocksDB state store.
+    """
+    return arrivals.groupBy(*EVENT_COLUMNS).agg(
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.count("*").alias("copies"),
+    )
+
+
 def _batch_writer(result_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{result_dir.rstrip('/')}/batch_id={batch_id}")
@@ -155,7 +176,12 @@ def read_first_event_click(spark: SparkSession, result_dir: str, snapshot: str |
     )
 
 
+def read_clean_log(spark: SparkSession, result_dir: str, snapshot: str | None = None) -> DataFrame:
+    return read_latest(spark, result_dir, EVENT_COLUMNS, snapshot)
+
+
 REPORTS = {
+    "clean_log": (clean_log_updates, read_clean_log),
     "daily_activity": (daily_activity_updates, read_daily_activity),
     "daily_revenue": (daily_revenue_updates, read_daily_revenue),
     "first_event_click": (first_event_updates, read_first_event_click),

@@ -9,6 +9,8 @@ import pytest
 from oracle import assert_same
 from quarry.jobs import ad_feature_job, stratified_sets_job, word_count_job
 from quarry.plans import (
+    ad_diagnosis,
+    ad_diagnosis_sql,
     ad_features,
     ad_features_sql,
     ad_milestones,
@@ -30,6 +32,8 @@ from quarry.plans import (
 
 # (query over a data folder, its DuckDB SQL, whether row order is part of the result)
 CASES = [
+    (ad_diagnosis.ad_change_drivers_query, ad_diagnosis_sql.CHANGE_DRIVERS, False),
+    (ad_diagnosis.ad_fault_traits_query, ad_diagnosis_sql.FAULT_TRAITS, False),
     (ad_milestones.ad_view_milestones_query, ads_sql.VIEW_MILESTONES, False),
     (trip_intake.taxi_trip_intake_query, trips_sql.INTAKE, False),
     (stratified_sets_job.passenger_stratified_sets_query, passengers_sql.STRATIFIED_SETS, False),
