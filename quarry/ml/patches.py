@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import sys
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from quarry.ml import models
 from quarry.ml.images import Featurizer, colour_pixels, decoded_images, featurize
@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE = 6
 STRIDE = 2
+IMAGES_AT_ONCE = 100
 
 
 def patches(batch: np.ndarray) -> np.ndarray:
@@ -44,6 +45,21 @@ def patches(batch: np.ndarray) -> np.ndarray:
     return (flat - flat.mean(axis=-1, keepdims=True)) / np.sqrt(flat.var(axis=-1, keepdims=True) + 0.001)
 
 
+def draw_patches(batches: Iterator[pa.RecordBatch], per_image: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Some patches of every image, one row each, handed on every :data:`IMAGES_AT_ONCE` images."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, IMAGES_AT_ONCE):
+            out = []
+            for row in batch.slice(start, IMAGES_AT_ONCE).to_pylist():
+                found = patches(colour_pixels(row["data"], row["height"], row["width"])[None] / 255.0)
+                found = found.reshape(-1, found.shape[-1])
+                draw = np.random.default_rng([seed, zlib.crc32(row["path"].encode())])
+                out.append(found[draw.permutation(len(found))[:per_image]].astype(np.float32))
+            values = np.concatenate(out)
+            ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, values.ravel())], names=["patch"])
+
+
 def learn_dictionary(images: DataFrame, words: int = 48, per_image: int = 16, seed: int = 42) -> np.ndarray:
     """Centres of a distributed k-means over patches of all images, one row each.
 
@@ -53,18 +69,10 @@ def learn_dictionary(images: DataFrame, words: int = 48, per_image: int = 16, se
     Spark's driver.
     """
 
-    @pandas_udf("array<array<float>>")
-    def drawn(path: pd.Series, image: pd.DataFrame) -> pd.Series:
-        out = []
-        for name, data, height, width in zip(path, image["data"], image["height"], image["width"]):
-            found = patches(colour_pixels(data, int(height), int(width))[None] / 255.0)
-            found = found.reshape(-1, found.shape[-1])
-            draw = np.random.default_rng([seed, zlib.crc32(name.encode())])
-            out.append(list(found[draw.permutation(len(found))[:per_image]].astype(np.float32)))
-        return pd.Series(out)
-
     shared_dir(images.sparkSession)
-    rows = images.select(F.explode(drawn("path", "image")).alias("patch")).checkpoint()
+    rows = images.select("path", "image.data", "image.height", "image.width").mapInArrow(
+        lambda batches: draw_patches(batches, per_image, seed), "patch array<float>"
+    ).checkpoint()
     vectors = rows.select(array_to_vector("patch").alias("features"))
     return np.array(models.kmeans(k=words, seed=seed).fit(vectors).clusterCenters())
 

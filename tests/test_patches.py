@@ -1,13 +1,14 @@
 """Learnt image features on made-up striped images, which only their texture tells apart."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from quarry.ml import models
 from quarry.ml.images import image_features
-from quarry.ml.patches import patch_features, patch_featurizer, patches
+from quarry.ml.patches import IMAGES_AT_ONCE, draw_patches, patch_features, patch_featurizer, patches
 
 SCHEMA = "path string, content binary"
 
@@ -58,3 +59,10 @@ def test_plain_and_tiny_images():
         assert np.allclose(patches(np.full(shape, 0.4)), 0)
         found = patch_featurizer(centres)(np.full(shape, 0.4))
         assert found.shape == (shape[0], 20) and np.isfinite(found).all()
+
+
+def test_patches_are_handed_on_every_few_images():
+    images = [{"path": f"/made-up/{i}.bmp", "data": bytes([i % 256]) * 300, "height": 10, "width": 10} for i in range(2 * IMAGES_AT_ONCE + 1)]
+    found = list(draw_patches(iter([pa.RecordBatch.from_pylist(images)]), per_image=4, seed=1))
+    assert [part.num_rows for part in found] == [4 * IMAGES_AT_ONCE, 4 * IMAGES_AT_ONCE, 4]
+    assert {len(patch) for patch in found[0]["patch"].to_pylist()} == {108}
