@@ -5,6 +5,7 @@ import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.ml import images, models, workflows
 from quarry.ml.ad_ctr import (
@@ -224,3 +225,11 @@ def test_images_are_decoded_once(spark, data_root):
     for df in (images.image_catalog(files), images.image_features(files)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert sum(line.count("decode_image(") for line in plan.splitlines() if "ArrowEvalPython" in line) == 1
+
+
+def test_featurizer_gets_images_in_bounded_batches(spark):
+    side, count = 100, 3 * images.PIXELS_AT_ONCE // 100**2
+    image = F.struct(F.lit(side).alias("height"), F.lit(side).alias("width"), F.unhex(F.repeat(F.lit("07"), side * side * 3)).alias("data"))
+    rows = spark.range(0, count, 1, 1).select("id", image.alias("image"))
+    sizes = images.featurize(rows, lambda batch: np.full((len(batch), 1), float(len(batch)))).select(F.element_at("features", 1))
+    assert {row[0] for row in sizes.collect()} == {images.PIXELS_AT_ONCE / side**2}
