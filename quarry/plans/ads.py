@@ -548,10 +548,11 @@ def anomaly_flags(ads: DataFrame) -> DataFrame:
 def duplicate_events(ads: DataFrame) -> DataFrame:
     """Per logging date: all rows, distinct rows, and exact repeats (resent events).
 
-    Rows are grouped on every column, so repeats fold together in the partial
-    aggregate; no key is hot, because a hot ad still has distinct times.
+    Rows are grouped on every column; no key is hot, because a hot ad still has
+    distinct times.  Nearly all rows differ, so they are shuffled first: folding
+    them before would hold a whole input split in memory and save little.
     """
-    per_row = ads.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = ads.repartition(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_row.groupBy("date")
         .agg(F.sum("copies").alias("events"), F.count(F.lit(1)).alias("distinct_events"))
