@@ -624,10 +624,20 @@ def platform_ctr_daily(ads: DataFrame) -> DataFrame:
 def spread(ads: DataFrame, n: int = 4, shuffle: bool = True) -> DataFrame:
     """Spread the log over exactly ``n`` partitions, or merge into at most ``n``.
 
-    With ``shuffle`` rows are redistributed round-robin (a full shuffle);
+    With ``shuffle`` rows are dealt out in turn (a full shuffle);
     without, neighbouring partitions are merged in place, which moves no data.
+
+    The ``n`` tasks may have much to read, so rows of one ad are brought together
+    and sorted first, in tasks of bounded size, which makes them compress well.
+    As all columns are sorted by, a task that runs again deals its rows out the
+    same way.
     """
-    return ads.repartition(n) if shuffle else ads.coalesce(n)
+    if not shuffle:
+        return ads.coalesce(n)
+    first = ["ad_id", "platform", "event", "time"]
+    in_order = ads.hint("rebalance", "ad_id").sortWithinPartitions(*first, *[c for c in ads.columns if c not in first])
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n)).cast("int")
+    return in_order.withColumn("__turn", turn).repartitionById(n, F.col("__turn")).drop("__turn")
 
 
 # ---------------------------------------------------------------- runners

@@ -179,6 +179,20 @@ def test_repartition_keeps_rows(spark, data_root):
     assert merged.count() == events.count()
 
 
+def test_repartition_sends_rows_of_an_ad_together(spark, data_root):
+    parts = ads.spread(ads._events(spark, f"{data_root}/sf0.001"), 3).select("ad_id").rdd.glom().collect()
+    ids = [[row.ad_id for row in part] for part in parts]
+    assert max(map(len, ids)) - min(map(len, ids)) <= 8  # one for each task that deals rows out
+    for part in ids:
+        assert sum(a != b for a, b in zip(part, part[1:])) < 1.2 * len(set(part))
+
+
+def test_distinct_events_are_shuffled_before_they_are_grouped(spark, data_root):
+    plan = ads.duplicate_events(ads._events(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    steps = [line.strip(" :+-").split("(")[0].split(" ")[0] for line in plan.splitlines()]
+    assert max(i for i, step in enumerate(steps) if step == "Exchange") > max(i for i, step in enumerate(steps) if step == "HashAggregate")
+
+
 def test_revenue_breakdown_keep_partial(spark):
     only_cpm = [ev(1, "view", 0, day=dt.date(2021, 3, 5)), ev(2, "click", 0, cost_type="CPC", cost=3.0)]
     df = spark.createDataFrame(only_cpm, COLUMNS)
