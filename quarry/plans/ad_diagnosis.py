@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,8 @@ from quarry.sources.tables import read_table
 DIMENSIONS = ("platform", "ad_id", "campaign_union_id", "client_union_id", "ad_cost_type", "has_video")
 TRAITS = ("date", "platform", "campaign_union_id", "client_union_id", "ad_cost_type", "has_video")
 
+EVENTS_PER_TASK = 1_000_000
+
 
 def _biggest_move(metric: str) -> Column:
     """The value whose metric moved most; of equal moves the first value as text, NULL last."""
@@ -86,31 +89,32 @@ def fault_traits(events: DataFrame) -> DataFrame:
     one row holds both values; a NULL value counts like any other.
 
     Repeated events are folded first.  An ad then has few rows left, one for each
-    combination of day, platform and attributes.
+    combination of day, platform and attributes, and its traits are gathered ad by
+    ad.  A task gets the ads of about :data:`EVENTS_PER_TASK` events, so its memory
+    does not grow with the log.
     """
     kinds = [F.max(is_event(kind)).alias(kind) for kind in ("view", "click")]
     faulty = F.col("click") & ~F.col("view")
-    of_ad = Window.partitionBy("ad_id")
-    rows = (
-        events.groupBy("ad_id", *TRAITS).agg(*kinds)
-        .withColumns({kind: F.max(kind).over(of_ad) for kind in ("view", "click")})
-    )
-
-    def trait(first: str, second: str | None = None) -> Column:
-        other = F.col(second) if second else F.lit(None)
-        return F.struct(
-            F.lit(first).alias("column_1"), F.col(first).cast("string").alias("value_1"),
-            F.lit(second).cast("string").alias("column_2"), other.cast("string").alias("value_2"),
-        )
-
-    traits = F.array(*[trait(c) for c in TRAITS], *[trait(*pair) for pair in combinations(TRAITS, 2)])
-    names = ["column_1", "value_1", "column_2", "value_2"]
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, math.ceil(events.count() / EVENTS_PER_TASK))
+    rows = events.groupBy("ad_id", *TRAITS).agg(*kinds).repartition(tasks, "ad_id")
+
+    chosen = [*((c, None) for c in TRAITS), *combinations(TRAITS, 2)]
+    values = [
+        F.collect_set(F.struct(F.col(first), F.col(second) if second else F.lit(None).cast("string")))
+        .cast("array<struct<value_1: string, value_2: string>>")
+        for first, second in chosen
+    ]
+    names = F.array(*[F.struct(F.lit(a).alias("column_1"), F.lit(b).cast("string").alias("column_2")) for a, b in chosen])
     found = (
-        rows.select("ad_id", faulty.alias("faulty"), F.inline(traits))
-        .distinct()
-        .groupBy(*names)
+        rows.groupBy("ad_id")
+        .agg(*[F.max(kind).alias(kind) for kind in ("view", "click")], F.array(*values).alias("values"))
+        .select(faulty.alias("faulty"), F.posexplode("values").alias("trait", "values"))
+        .select("faulty", "trait", F.inline("values"))
+        .groupBy("trait", "value_1", "value_2")
         .agg(count_where(F.col("faulty")).alias("faulty_ads"), count_where(~F.col("faulty")).alias("sound_ads"))
         .where("faulty_ads > 0")
+        .withColumn("names", F.get(names, F.col("trait")))
+        .select("names.column_1", "value_1", "names.column_2", "value_2", "faulty_ads", "sound_ads")
     )
     ads = events.groupBy("ad_id").agg(*kinds)
     share = scalar(ads, count_where(faulty) / F.count("*"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from quarry.plans import ad_diagnosis
 from quarry.plans.ad_diagnosis import change_drivers, fault_traits
 from quarry.streaming.ad_stream import EVENT_COLUMNS, run_report
 
@@ -54,6 +55,15 @@ def test_no_faulty_ads_no_traits(spark):
     assert change_drivers(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_tasks_that_gather_traits_follow_the_number_of_events(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ad_diagnosis, "EVENTS_PER_TASK", 2, raising=False)
+    rows = [(day(2), "click", "ios", ad, 7, 1, "CPC", 0) for ad in range(200)]
+    found = fault_traits(spark.createDataFrame(rows, SCHEMA))
+    found.explain("extended")
+    assert "RepartitionByExpression [ad_id" in (plan := capsys.readouterr().out) and "], 100" in plan
+    assert {(r.faulty_ads, r.sound_ads, r.lift) for r in found.collect()} == {(200, 0, 1.0)}
+
+
 def test_resent_events_stand_once_in_the_clean_log(spark, tmp_path):
     moment = [dt.datetime(2021, 3, 1, 12, m) for m in range(4)]
     event = (day(1), moment[0], "view", None, 1, 1, 1, "CPM", 2.5, 0, 100)
