@@ -12,7 +12,8 @@ The store is a folder with three tables that are only ever added to:
 
 A run reads the stored events of the dates it has arrivals for, and writes new
 rows for the dates it changes, so its cost follows the day's arrivals, not the
-age of the report.  What a run has written counts only once the run is listed:
+age of the report.  Of a date with few late arrivals, only the stored events
+that these may repeat are compared with them.  What a run has written counts only once the run is listed:
 a run that died is simply repeated, and repeating a finished one does nothing.
 One run at a time may write to a store.
 """
@@ -53,6 +54,9 @@ SCHEMAS = {
     "runs": {"number": "long", "run_date": "date", "run": "string"},
 }
 
+# Late arrivals of a run that are sent to every task, at most; more are shuffled.
+BROADCAST_ROWS = 200_000
+
 
 def _schema(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
@@ -87,6 +91,27 @@ def current_report(spark: SparkSession, store: str) -> DataFrame:
     return latest.select("row.*")
 
 
+def _known_events(arrivals: DataFrame, days: list[Row], stored: DataFrame) -> DataFrame:
+    """The stored events that ``arrivals`` may repeat.
+
+    ``days`` has the number of arrivals and of stored events of each date.  Where
+    more events are stored than arrived, which is so for late arrivals, only those
+    of the same ad and time are taken, so that the rest need not be shuffled.
+    """
+    late = [day for day in days if (day.events or 0) > day.arrived]
+    others = [day.date for day in days if day.events and day not in late]
+    known = stored.where(F.col("date").isin(others))
+    if not late:
+        return known
+    in_late = F.col("date").isin([day.date for day in late])
+    wanted = arrivals.where(in_late).select("time", "ad_id").distinct()
+    if sum(day.arrived for day in late) <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    older = stored.where(in_late)
+    same = [older[name].eqNullSafe(wanted[name]) for name in wanted.columns]
+    return known.unionByName(older.join(wanted, same, "left_semi"))
+
+
 def refresh(arrivals: DataFrame, run_date: date, store: str) -> bool:
     """Add one day's arrivals to the report; returns False if that run was finished before.
 
@@ -101,11 +126,13 @@ def refresh(arrivals: DataFrame, run_date: date, store: str) -> bool:
         return False
     number, run = 1 + max((run.number for run in runs), default=0), f"{run_date}-{uuid.uuid4().hex[:8]}"
 
-    today = arrivals.select(*EVENT).distinct()
-    dates = [row.date for row in today.select("date").distinct().collect()]
-    known = _table(spark, store, "events").where(F.col("run").isin([run.run for run in runs]) & F.col("date").isin(dates))
-    same = [today[name].eqNullSafe(known[name]) for name in EVENT]
-    fresh = today.join(known, same, "left_anti").withColumn("run", F.lit(run))
+    arrived = arrivals.groupBy("date").agg(F.count("*").alias("arrived"))
+    days = arrived.join(current_report(spark, store).select("date", "events"), "date", "left").collect()
+    known = _known_events(arrivals, days, _table(spark, store, "events").where(F.col("run").isin([run.run for run in runs])))
+    both = arrivals.select(*EVENT, F.lit(False).alias("known")).unionByName(known.select(*EVENT, F.lit(True).alias("known")))
+    # Few rows are copies, so all are shuffled before they are folded.
+    folded = both.repartition(*EVENT).groupBy(*EVENT).agg(F.bool_or("known").alias("known"))
+    fresh = folded.where(~F.col("known")).select(*EVENT, F.lit(run).alias("run"))
     fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(f"{store}/events")
 
     added = (

@@ -1,6 +1,6 @@
 """Results that are kept between runs: the incremental ad report and saved survival pipelines."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +42,20 @@ def test_report_counts_each_event_in_the_run_that_first_brings_it(spark):
     assert {r.date.day: r["count"] for r in written} == {1: 2, 2: 1}  # no run rewrites dates it does not change
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, ad_report_job.BROADCAST_ROWS])
+def test_late_arrivals_are_compared_with_the_events_they_may_repeat(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(ad_report_job, "BROADCAST_ROWS", broadcast_rows)
+    compared, find = [], ad_report_job._known_events
+    monkeypatch.setattr(ad_report_job, "_known_events", lambda *given: compared.append(find(*given)) or compared[-1])
+    store, second = fresh_dir(spark, "t-report"), timedelta(seconds=1)
+    first = [row[:1] + (row[1] + n * second,) + row[2:] for n in range(50) for row in [arrival(1, "view", n, None)]]
+    late = [arrival(2, "view", 50, None), arrival(2, "click", 51, None), arrival(2, "view", 52, logged=2)]
+    assert ad_report_job.refresh(spark.createDataFrame(first, COLUMNS), date(2021, 3, 1), store)
+    assert ad_report_job.refresh(spark.createDataFrame(late, COLUMNS), date(2021, 3, 2), store)
+    assert report(spark, store) == {1: (51, 50, 1, 1050.0, 2, date(2021, 3, 2)), 2: (1, 1, 0, 1.0, 1, date(2021, 3, 2))}
+    assert [known.count() for known in compared] == [0, 1]
+
+
 def test_a_run_that_died_leaves_no_trace(spark, monkeypatch):
     store, arrivals = fresh_dir(spark, "t-report"), spark.createDataFrame([arrival(1, "view", 1)], COLUMNS)
     with monkeypatch.context() as broken:
