@@ -4,6 +4,7 @@ import math
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,6 +228,22 @@ def test_images_are_decoded_once(spark, data_root):
         assert sum(line.count("decode_image(") for line in plan.splitlines() if "ArrowEvalPython" in line) == 1
 
 
+def test_images_are_featurized_in_the_worker_that_decodes_them(spark, data_root):
+    files = read_table(spark, f"{data_root}/odd", "pet_images")
+    plan = images.image_features(files)._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert len(steps) == 1 and "apply(decode_image(" in steps[0]
+
+
+def test_decoding_keeps_the_order_of_files(spark, data_root):
+    files = read_table(spark, f"{data_root}/sf0.01", "pet_images").select("content").limit(20).toArrow()["content"].to_pylist()
+    # A damaged file, made up for the test, after every file; more files than are decoded at once.
+    content = [c for file in files for c in (file, b"BM")] * (images.FILES_AT_ONCE // 16)
+    decoded = images.decode_image.func(pa.array(content, pa.binary())).to_pylist()
+    assert [row["data"] for row in decoded] == [(images.decode_bmp(c) or (None,))[-1] for c in content]
+    assert len(images.decode_image.func(pa.array([], pa.binary()))) == 0
+
+
 def test_featurizer_gets_images_in_bounded_batches(spark):
     side, count = 100, 3 * images.PIXELS_AT_ONCE // 100**2
     image = F.struct(F.lit(side).alias("height"), F.lit(side).alias("width"), F.unhex(F.repeat(F.lit("07"), side * side * 3)).alias("data"))
