@@ -235,6 +235,20 @@ def test_images_are_featurized_in_the_worker_that_decodes_them(spark, data_root)
     assert len(steps) == 1 and "apply(decode_image(" in steps[0]
 
 
+def test_classifier_features_need_one_worker_a_task(spark, data_root, monkeypatch):
+    plans = []
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    images.image_classifier(read_table(spark, f"{data_root}/odd", "pet_images"))
+    assert plans[0].count("ArrowEvalPython") == 1
+
+
 def test_decoding_keeps_the_order_of_files(spark, data_root):
     files = read_table(spark, f"{data_root}/sf0.01", "pet_images").select("content").limit(20).toArrow()["content"].to_pylist()
     # A damaged file, made up for the test, after every file; more files than are decoded at once.
